@@ -42,10 +42,16 @@ def flatten_articles(raw: DataFrame) -> DataFrame:
     )
 
 
+# Landed columns the article jobs read; the rest are pruned before de-duplication, because
+# the version pick carries whole rows and would otherwise read every column.
+ARTICLE_COLUMNS = ["id", "sectionId", "sectionName", "webPublicationDate", "fields",
+                   "landed_date"]
+
+
 def article_table(landed: DataFrame) -> DataFrame:
     """Current versions, flattened, with ``publication_ts``; articles whose publication time
     does not parse have a null ``date``."""
-    return (flatten_articles(current_articles(landed))
+    return (flatten_articles(current_articles(landed.select(*ARTICLE_COLUMNS)))
             .withColumn("publication_ts", iso_instant("web_publication_date")))
 
 
@@ -87,7 +93,7 @@ def clean_headlines(articles: DataFrame) -> DataFrame:
 
 def current_version_report(landed: DataFrame) -> DataFrame:
     """The keyed current-article table: one row per id with its current version's fields."""
-    cur = current_articles(landed)
+    cur = current_articles(landed.select("id", "webPublicationDate", "fields", "landed_date"))
     return cur.select(
         "id", "landed_date",
         F.col("webPublicationDate").alias("web_publication_date"),

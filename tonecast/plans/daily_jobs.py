@@ -107,7 +107,8 @@ def land_pages(t: Tables, path: str) -> DataFrame:
     batch = run_folder(spark, "landing_batch").rsplit("/", 1)[1]
     target = f"{path}/batch={batch}"
     new.write.mode("overwrite").partitionBy("landed_date").parquet(target)
-    return spark.read.parquet(target)
+    # An empty batch writes no day folders, so the stored schema is given, not inferred.
+    return spark.read.schema(new.schema).parquet(target)
 
 
 def daily_digest_job(spark: SparkSession, folder: str) -> DataFrame:
