@@ -120,3 +120,26 @@ def sentiment_distribution_by_day(spark: SparkSession, folder: str) -> DataFrame
 def post_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly post count and average polarity over distinct live posts (batch)."""
     return activity.hourly_trend(Tables(spark, folder).scored_posts)
+
+
+def topic_post_producer(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each English raw post carrying its day's topic, flattened with its author's
+    fields, to the live and the archive topic. Offline the topics are folders of a message
+    table partitioned by topic; returns what was published."""
+    from tonecast.session import run_folder
+    from tonecast.sources.stores import append_log
+
+    t = Tables(spark, folder)
+    kept = post_ops.topic_raw_posts(t.table("raw_posts"), t.topics)
+    return append_log(post_ops.producer_messages(kept), run_folder(spark, "post_topics"))
+
+
+def index_preview(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    """The first ``size`` stored records of each document index by ``doc_id``, as a default
+    match-all search shows them."""
+    from pyspark.sql import Window
+
+    docs = Tables(spark, folder).table("index_docs")
+    w = Window.partitionBy("index_name").orderBy("doc_id")
+    return (docs.withColumn("place", F.row_number().over(w)).where(F.col("place") <= size)
+            .select("index_name", "place", "doc_id", "stored_at"))
