@@ -94,7 +94,8 @@ def heavy_words(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Words making up at least ``min_share`` of the day's non-stop tokens, with the share.
     Shares come from exact counts, so the report has no estimation error."""
     totals = counts.groupBy("date").agg(F.sum("count").alias("_total"))
-    return (counts.join(totals, "date")
+    # One row per day: bounded by the calendar, so it is broadcast.
+    return (counts.join(F.broadcast(totals), "date")
             .withColumn("estimated_share", F.col("count") / F.col("_total"))
             .where(F.col("estimated_share") >= min_share)
             .select("date", "word", "estimated_share"))

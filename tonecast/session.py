@@ -15,6 +15,11 @@ CORE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
+    # Stream state (post ids seen, open windows) lives in RocksDB off the JVM heap, so it can
+    # outgrow executor memory; changelog checkpointing uploads only the changes per batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
