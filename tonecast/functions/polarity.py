@@ -143,10 +143,12 @@ def score_by_join(df: DataFrame, key: list[str], tokens_col: str, lexicon: DataF
 
 
 def with_scores(df: DataFrame, tokens_col: str, lexicon: DataFrame, key: list[str],
-                hits_col: str = "hits", sentiment_col: str = "sentiment") -> DataFrame:
+                hits_col: str = "hits", sentiment_col: str = "sentiment",
+                loaded: LexiconMap | None = None) -> DataFrame:
     """Add ``hits`` and ``sentiment`` for ``tokens_col``: by constant lookup when the lexicon
-    is within bounds, else by join on ``key`` (a unique row key)."""
-    lex = load_lexicon(lexicon)
+    is within bounds (``loaded`` passes one read before), else by join on ``key`` (a unique
+    row key)."""
+    lex = loaded if loaded is not None else load_lexicon(lexicon)
     if lex is not None:
         return add_scores(df, tokens_col, lex, hits_col, sentiment_col)
     scored = score_by_join(df, key, tokens_col, lexicon, prefix="_s_")

@@ -37,18 +37,20 @@ def topic_articles(articles: DataFrame, topics: DataFrame, match: str = "substri
     return tagged.where(cond)
 
 
-def score_articles(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+def score_articles(articles: DataFrame, lexicon: DataFrame,
+                   loaded: polarity.LexiconMap | None = None) -> DataFrame:
     """Add ``tokens``, ``hits`` and ``sentiment`` computed from the body (not the headline)."""
     return polarity.with_scores(articles.withColumn("tokens", word_tokens("body_text")),
-                                "tokens", lexicon, key=["news_id"])
+                                "tokens", lexicon, key=["news_id"], loaded=loaded)
 
 
 def scored_topic_articles(articles: DataFrame, topics: DataFrame, lexicon: DataFrame,
-                          match: str = "substring") -> DataFrame:
+                          match: str = "substring",
+                          loaded: polarity.LexiconMap | None = None) -> DataFrame:
     """Topic articles with ``body_text_lower_words`` and their polarity."""
     chosen = topic_articles(articles, topics, match=match)
     return score_articles(chosen.withColumn("body_text_lower_words", F.lower("body_text")),
-                          lexicon)
+                          lexicon, loaded)
 
 
 def daily_average(scored: DataFrame) -> DataFrame:

@@ -37,11 +37,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             .withColumn("date", utc_date("event_ts")))
 
 
-def first_delivery(decoded: DataFrame) -> DataFrame:
+# Fields of a distinct post that the post reports read. Keeping only these before the
+# de-duplication shuffle keeps names, places and links out of it, and lets Spark parse only
+# these JSON fields.
+REPORT_FIELDS = ["timestamp", "partition", "offset", "user_id", "text", "followers_count",
+                 "event_ts", "date"]
+
+
+def first_delivery(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per non-null ``tweet_id``, from its first record by (timestamp, partition,
-    offset). A keyed ``min_by`` aggregate: redeliveries collapse map-side, and a post id is
-    never hot, so the shuffle on ``tweet_id`` stays even."""
-    rest = [c for c in decoded.columns if c != "tweet_id"]
+    offset), with the ``keep`` columns (default all). A keyed ``min_by`` aggregate:
+    redeliveries collapse map-side, and a post id is never hot, so the shuffle on
+    ``tweet_id`` stays even."""
+    rest = [c for c in (keep or decoded.columns) if c != "tweet_id"]
     order = F.struct("timestamp", "partition", "offset")
     return (decoded.where(F.col("tweet_id").isNotNull())
             .groupBy("tweet_id")
@@ -49,10 +57,11 @@ def first_delivery(decoded: DataFrame) -> DataFrame:
             .select("tweet_id", "_v.*"))
 
 
-def with_post_scores(posts: DataFrame, lexicon: DataFrame, key: str = "tweet_id") -> DataFrame:
+def with_post_scores(posts: DataFrame, lexicon: DataFrame, key: str = "tweet_id",
+                     loaded: polarity.LexiconMap | None = None) -> DataFrame:
     """Add ``tokens``, ``hits`` and ``sentiment`` of the post text."""
     return polarity.with_scores(posts.withColumn("tokens", word_tokens("text")), "tokens",
-                                lexicon, key=[key])
+                                lexicon, key=[key], loaded=loaded)
 
 
 def enrich(decoded: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -54,6 +54,12 @@ class Tables:
     def lexicon(self) -> DataFrame:
         return self.table("lexicon")
 
+    @cached_property
+    def lexicon_map(self):
+        """The lexicon read once per job as a shipped constant (None above the size bound)."""
+        from tonecast.functions.polarity import load_lexicon
+        return load_lexicon(self.lexicon)
+
     @cached_property
     def topic_counts(self) -> DataFrame:
         return news_ops.topic_counts(self.dated_articles, self.stop_words)
@@ -64,7 +70,8 @@ class Tables:
 
     @cached_property
     def scored_topic_articles(self) -> DataFrame:
-        return news_ops.scored_topic_articles(self.dated_articles, self.topics, self.lexicon)
+        return news_ops.scored_topic_articles(self.dated_articles, self.topics, self.lexicon,
+                                              loaded=self.lexicon_map)
 
     @cached_property
     def news_series(self) -> DataFrame:
@@ -82,11 +89,12 @@ class Tables:
 
     @cached_property
     def distinct_posts(self) -> DataFrame:
-        return post_ops.first_delivery(self.decoded_messages)
+        return post_ops.first_delivery(self.decoded_messages, post_ops.REPORT_FIELDS)
 
     @cached_property
     def scored_posts(self) -> DataFrame:
-        return post_ops.with_post_scores(self.distinct_posts, self.lexicon)
+        return post_ops.with_post_scores(self.distinct_posts, self.lexicon,
+                                         loaded=self.lexicon_map)
 
     @cached_property
     def post_series(self) -> DataFrame:
