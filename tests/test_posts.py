@@ -99,3 +99,20 @@ def test_quarantine_reasons(spark):
                        b'"text":"ok"}')]
     got = {r.offset: r.reason for r in post_quarantine(messages(spark, rows)).collect()}
     assert got == {1: "null_value", 2: "not_json", 3: "no_id", 4: "bad_time", 5: "no_text"}
+
+
+def test_topic_post_sentiment(spark):
+    from tonecast.operators.activity import topic_post_sentiment
+
+    day = dt.date(2024, 3, 5)
+    posts = spark.createDataFrame(
+        [("1", "rain again", 0.5, day), ("2", "train late", -0.5, day),
+         ("3", "#Rain!", 0.1, day), ("4", "rain", 0.9, dt.date(2024, 3, 6))],
+        "tweet_id string, text string, sentiment double, date date")
+    topics = spark.createDataFrame([(day, "rain")], "date date, daily_top_word string")
+    news = spark.createDataFrame([(day, 0.2)], "date date, average_sentiment double")
+    r = topic_post_sentiment(posts, topics, news).collect()
+    assert len(r) == 1
+    assert (r[0].topic_posts, r[0].posts, r[0].news_average) == (2, 3, 0.2)
+    assert r[0].topic_posts_average == pytest.approx(0.3)
+    assert r[0].all_posts_average == pytest.approx(0.1 / 3)

@@ -48,3 +48,21 @@ def test_overwrite_days_replaces_only_present_days(spark):
 def test_run_folders_are_fresh(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
     assert uuid.UUID(run_folder(spark, "x").rsplit("/", 1)[1])
+
+
+def test_daily_json_round_trip(spark):
+    from tonecast import schemas
+    from tonecast.sources.tables import read_daily_json
+
+    path = run_folder(spark, "test_json_days")
+    rows = spark.createDataFrame(
+        [("a", "2024-03-01T10:00:00Z", dt.date(2024, 3, 1)),
+         ("b", "2024-03-02T10:00:00Z", dt.date(2024, 3, 2))],
+        "id string, webPublicationDate string, date date")
+    stores.overwrite_days(rows, path, fmt="json")
+    schema = schemas._struct(("id", schemas.StringType()),
+                             ("webPublicationDate", schemas.StringType()),
+                             ("date", schemas.DateType()))
+    one_day = read_daily_json(spark, path, schema, days=["2024-03-02"])
+    assert [r.id for r in one_day.collect()] == ["b"]
+    assert read_daily_json(spark, path, schema).count() == 2

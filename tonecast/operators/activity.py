@@ -146,6 +146,23 @@ def hourly_trend(posts: DataFrame) -> DataFrame:
                     "posts", "average_sentiment"))
 
 
+def topic_post_sentiment(posts: DataFrame, topics: DataFrame, news: DataFrame) -> DataFrame:
+    """Per day with a topic: the news average beside the average of the posts that mention the
+    topic and of all posts. The producer publishes only topic posts, so the topic-post average
+    is the reaction the comparison is about; all posts give the background tone."""
+    tagged = posts.join(F.broadcast(topics.select("date", "daily_top_word")), "date")
+    mentions = F.array_contains(word_tokens("text"), F.col("daily_top_word"))
+    per_day = (tagged.groupBy("date", "daily_top_word")
+               .agg(F.count(F.when(mentions, 1)).alias("topic_posts"),
+                    F.avg(F.when(mentions, F.col("sentiment"))).alias("topic_posts_average"),
+                    F.count(F.lit(1)).alias("posts"),
+                    F.avg("sentiment").alias("all_posts_average")))
+    n = news.select("date", F.col("average_sentiment").alias("news_average"))
+    return (per_day.join(F.broadcast(n), "date", "left")
+            .select("date", "daily_top_word", "news_average", "topic_posts",
+                    "topic_posts_average", "posts", "all_posts_average"))
+
+
 def topic_share(posts: DataFrame, topics: DataFrame) -> DataFrame:
     """Per day with a topic and a post: posts, posts mentioning the topic, and the share."""
     tagged = posts.join(F.broadcast(topics.select("date", "daily_top_word")), "date")

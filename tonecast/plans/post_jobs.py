@@ -134,6 +134,12 @@ def topic_post_producer(spark: SparkSession, folder: str) -> DataFrame:
     return append_log(post_ops.producer_messages(kept), run_folder(spark, "post_topics"))
 
 
+def topic_post_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """News tone beside the tone of the live posts that mention the day's topic."""
+    t = Tables(spark, folder)
+    return activity.topic_post_sentiment(t.scored_posts, t.topics, t.news_series)
+
+
 def index_preview(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
     """The first ``size`` stored records of each document index by ``doc_id``, as a default
     match-all search shows them."""

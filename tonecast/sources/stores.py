@@ -20,12 +20,14 @@ def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -
         return None
 
 
-def overwrite_days(df: DataFrame, path: str, day_col: str = "date") -> DataFrame:
-    """Write ``df`` filed by ``day_col``, replacing only the days present in ``df``; other days
-    stay as they are. Returns the stored table."""
+def overwrite_days(df: DataFrame, path: str, day_col: str = "date",
+                   fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` filed by ``day_col`` (Parquet, or JSON lines with ``fmt='json'``),
+    replacing only the days present in ``df``; other days stay as they are. Returns the stored
+    table."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+     .partitionBy(day_col).format(fmt).save(path))
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
 def append_log(df: DataFrame, path: str, batch_id: str | None = None) -> DataFrame:

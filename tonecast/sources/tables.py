@@ -54,3 +54,30 @@ def read_stream(spark: SparkSession, folder: str, name: str,
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
             os.path.dirname(local))
     return reader.parquet(path)
+
+
+def read_daily_json(spark: SparkSession, path: str, schema: StructType,
+                    days: list[str] | None = None, day_col: str = "date") -> DataFrame:
+    """Read a dataset of JSON files filed by day (``<path>/<day_col>=YYYY-MM-DD/``), either
+    JSON lines or one JSON array per file, with a declared schema. ``days`` keeps only those
+    day folders; the filter on the partition column prunes the other folders unread."""
+    df = spark.read.schema(schema).json(path)
+    if days:
+        from pyspark.sql import functions as F
+        df = df.where(F.col(day_col).isin([F.lit(d).cast("date") for d in days]))
+    return df
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
+                      starting_offsets: str = "earliest",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """The broker topic as a stream with the columns the consumers expect (``topic``,
+    ``partition``, ``offset``, ``timestamp``, ``value``). Needs the Spark Kafka package on the
+    cluster's class path."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select("topic", "partition", "offset", "timestamp", "value")
