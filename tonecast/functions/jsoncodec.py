@@ -21,21 +21,14 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def looks_like_object(text: Column) -> Column:
-    """Cheap shape test: the first non-blank character opens an object. Arrays and scalars
-    fail it; a broken object passes and then parses to nulls."""
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-
-
 def decode_post(value: Column | str) -> Column:
     """Parse a broker value into the consumer's post struct.
 
     Unknown fields are ignored and missing ones are null; a wrongly typed field is null while the
     rest is kept; numeric ids keep their digits as text. A value that is not a JSON object gives
-    a struct of nulls. The JSON is parsed once."""
-    text = utf8_text(value)
-    parsed = F.from_json(text, schemas.PARSED_POST, _JSON_OPTIONS)
-    return F.when(looks_like_object(text), parsed)
+    a struct of nulls: ``from_json`` yields null fields for arrays, scalars and broken records.
+    Used bare, so the optimizer can prune the parse to the fields a query reads."""
+    return F.from_json(utf8_text(value), schemas.PARSED_POST, _JSON_OPTIONS)
 
 
 def encode_record(*cols: Column | str) -> Column:

@@ -51,9 +51,13 @@ def first_delivery(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     ``tweet_id`` stays even."""
     rest = [c for c in (keep or decoded.columns) if c != "tweet_id"]
     order = F.struct("timestamp", "partition", "offset")
-    return (decoded.where(F.col("tweet_id").isNotNull())
-            .groupBy("tweet_id")
-            .agg(F.min_by(F.struct(*rest), order).alias("_v"))
+    # Records without an id are dropped after the aggregate, through a flag the aggregate
+    # computes: a filter on the id before it would be pushed under the JSON parse and make
+    # Spark parse every record twice. The null-id group collapses map-side to one row per task.
+    return (decoded.groupBy("tweet_id")
+            .agg(F.min_by(F.struct(*rest), order).alias("_v"),
+                 F.max(F.col("tweet_id").isNotNull()).alias("_has_id"))
+            .where(F.col("_has_id"))
             .select("tweet_id", "_v.*"))
 
 
