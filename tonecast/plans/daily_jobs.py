@@ -142,33 +142,51 @@ def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
                    end: str = "2024-04-25") -> DataFrame:
     """The whole daily pipeline for a date range, stage by stage, stopping at the first
     failure: land missing days, rank words, score topic articles with the ranking average,
-    load the article index, record the digest. Returns one row per day of the range."""
+    load the article index, record the digest. Returns one row per day of the range.
+
+    Each stage reads the table the stage before it stored, so the lineage is cut at every
+    stage: a lost executor re-runs at most the current stage, and no stage recomputes the
+    work of an earlier one."""
     root = run_folder(spark, "daily_news_run")
     base = Tables(spark, folder)
-    stages = []
 
     def stage(name, fn):
         try:
-            out = fn()
+            return fn()
         except Exception as exc:
             raise RuntimeError(f"daily run stopped at stage {name!r}") from exc
-        stages.append(name)
-        return out
 
     landed_now = stage("land", lambda: land_pages(base, f"{root}/landed_articles"))
     landed_all = base.landed.unionByName(
         landed_now.select(*[f.name for f in schemas.LANDED_ARTICLE.fields]))
     t = Tables(spark, folder, landed=landed_all)
-    stage("rank", lambda: store_word_ranking(t, f"{root}/word_ranking"))
-    stage("score", lambda: store_scored_articles(t, f"{root}/scored_articles"))
-    stage("rank_average", lambda: store_ranking_with_average(t, f"{root}/ranking_average"))
-    stage("index", lambda: load_article_index(t, f"{root}/article_index"))
-    stage("digest", lambda: record_digest(t, digest(t), f"{root}/daily_news"))
+
+    ranking = stage("rank", lambda: store_word_ranking(t, f"{root}/word_ranking"))
+    topics = (ranking.where(F.col("rank") == 1)
+              .select("date", F.col("word").alias("daily_top_word"), "count"))
+
+    def score() -> DataFrame:
+        scored = news_ops.scored_topic_articles(t.dated_articles, topics, t.lexicon,
+                                                loaded=t.lexicon_map)
+        stored = stores.overwrite_days(scored.select(*SCORED_ARTICLE_COLUMNS),
+                                       f"{root}/scored_articles")
+        return stored.select(*SCORED_ARTICLE_COLUMNS)
+
+    scored = stage("score", score)
+    stage("rank_average", lambda: stores.overwrite_days(
+        news_ops.ranking_with_average(ranking, scored), f"{root}/ranking_average"))
+    stage("index", lambda: stores.append_new_keys(
+        scored.select(*INDEX_COLUMNS), f"{root}/article_index", "news_id",
+        known_keys=t.table("index_docs").where(F.col("index_name") == "news_articles")
+        .select("doc_id")))
+    stage("digest", lambda: stores.append_missing_days(
+        digest_ops.digest_rows(digest_ops.daily_digest(scored)), f"{root}/daily_news",
+        "news_date", known_days=t.table("daily_news").select("news_date")))
 
     days = landing.calendar(spark, start, end)
     landed_days = landed_all.select(F.col("landed_date").alias("date")).distinct().withColumn(
         "landed", F.lit(True))
-    kpi = news_ops.news_kpi(t.topics, t.scored_topic_articles)
+    kpi = news_ops.news_kpi(topics, scored)
     return (days.join(landed_days, "date", "left").join(kpi, "date", "left")
             .select("date", F.coalesce("landed", F.lit(False)).alias("landed"),
                     "daily_top_word",
