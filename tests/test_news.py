@@ -123,3 +123,14 @@ def test_unparseable_date_drops_article(spark):
     arts = article_ops.dated_articles(landed)
     assert [r.news_id for r in arts.collect()] == ["d3"]
     assert arts.where(F.col("date").isNull()).count() == 0
+
+
+def test_global_position_matches_a_single_sort(spark):
+    from tonecast.operators.ordering import global_position
+
+    rows = [(i % 37, f"id{i:04d}") for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, id string").repartition(7)
+    got = global_position(df, [F.col("k").desc(), F.col("id").asc()]).collect()
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert sorted((r.position, r.k, r.id) for r in got) == [
+        (i + 1, k, id_) for i, (k, id_) in enumerate(want)]

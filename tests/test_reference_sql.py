@@ -29,6 +29,7 @@ CASES = {
     "current_article_versions": news_sql.CURRENT_ARTICLE_VERSIONS_SQL,
     "missing_article_days": news_sql.MISSING_ARTICLE_DAYS_SQL,
     "flatten_api_pages": news_sql.FLATTEN_API_PAGES_SQL,
+    "articles_in_range": news_sql.ARTICLES_IN_RANGE_SQL,
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonecast.functions.text import clean_headline, iso_instant, trimmed_int, utc_date, word_tokens
@@ -67,12 +67,13 @@ def with_tokens(articles: DataFrame, text_col: str = "body_text") -> DataFrame:
 def articles_in_range(articles: DataFrame, start: str, end: str) -> DataFrame:
     """Articles published between two days (both included), newest first, numbered 1..n;
     equal instants are ordered by id."""
+    from tonecast.operators.ordering import global_position
+
     in_range = articles.where(F.col("date").between(F.lit(start).cast("date"),
                                                     F.lit(end).cast("date")))
-    # A bounded date range of a news feed; one ordering over it is the report itself.
-    w = Window.orderBy(F.col("publication_ts").desc(), F.col("news_id"))
-    return (in_range.select("news_id", "web_publication_date", "publication_ts")
-            .withColumn("position", F.row_number().over(w)))
+    order = [F.col("publication_ts").desc(), F.col("news_id").asc()]
+    return global_position(
+        in_range.select("news_id", "web_publication_date", "publication_ts"), order)
 
 
 def long_articles(articles: DataFrame, above: int = 10) -> DataFrame:

@@ -154,3 +154,12 @@ FROM (SELECT page_key, query_date, page,
              unnest(response.results) AS r,
              unnest(range(1, len(response.results) + 1)) AS pos
       FROM news_pages WHERE len(response.results) > 0)"""
+
+ARTICLES_IN_RANGE_SQL = f"""
+WITH {CURRENT_ARTICLES}
+SELECT news_id, web_publication_date,
+       try_cast(replace(web_publication_date, 'Z', '') AS TIMESTAMP) AS publication_ts,
+       CAST(row_number() OVER (ORDER BY try_cast(replace(web_publication_date, 'Z', '')
+                                                  AS TIMESTAMP) DESC, news_id) AS INTEGER)
+         AS position
+FROM cur WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-03-07'"""
