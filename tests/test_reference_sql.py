@@ -30,6 +30,7 @@ CASES = {
     "missing_article_days": news_sql.MISSING_ARTICLE_DAYS_SQL,
     "flatten_api_pages": news_sql.FLATTEN_API_PAGES_SQL,
     "articles_in_range": news_sql.ARTICLES_IN_RANGE_SQL,
+    "lexicon_word_contributions": news_sql.LEXICON_WORD_CONTRIBUTIONS_SQL,
 }
 
 

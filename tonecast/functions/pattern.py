@@ -48,7 +48,8 @@ def pattern_score(tokens: Column, lexicon: polarity.LexiconMap) -> Column:
         factor = F.coalesce(F.try_element_at(boost, prev), F.lit(1.0))
         negated = is_neg(prev) | (F.try_element_at(boost, prev).isNotNull() & is_neg(prev2))
         v = p * factor * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0))
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))
+        # least/greatest skip nulls, so only real hits are clamped.
+        return F.when(p.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)))
 
     vals = F.filter(F.transform(tokens, value), lambda v: v.isNotNull())
     total = F.aggregate(vals, F.lit(0.0), lambda a, v: a + v)

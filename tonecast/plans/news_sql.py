@@ -163,3 +163,11 @@ SELECT news_id, web_publication_date,
                                                   AS TIMESTAMP) DESC, news_id) AS INTEGER)
          AS position
 FROM cur WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-03-07'"""
+
+LEXICON_WORD_CONTRIBUTIONS_SQL = f"""
+WITH {CURRENT_ARTICLES}, {SCORED},
+hit_words AS (SELECT ta.date, ta.news_id, unnest({_tokens('ta.body_text')}) AS word
+              FROM topic_arts ta)
+SELECT h.date, h.word, count(*) AS hits, count(*) * l.polarity_milli / 1000.0 AS polarity_sum,
+       count(DISTINCT h.news_id) AS articles
+FROM hit_words h JOIN lex l USING (word) GROUP BY h.date, h.word, l.polarity_milli"""
