@@ -9,7 +9,7 @@ import pytest
 
 from tonecast.plans import news_jobs, news_sql
 
-TABLES = ["articles", "news_pages", "stop_words", "lexicon"]
+TABLES = ["articles", "news_pages", "stop_words", "lexicon", "index_docs"]
 
 CASES = {
     "news_kpi_by_day": news_sql.NEWS_KPI_BY_DAY_SQL,
@@ -31,6 +31,17 @@ CASES = {
     "flatten_api_pages": news_sql.FLATTEN_API_PAGES_SQL,
     "articles_in_range": news_sql.ARTICLES_IN_RANGE_SQL,
     "lexicon_word_contributions": news_sql.LEXICON_WORD_CONTRIBUTIONS_SQL,
+    "article_quality_report": news_sql.ARTICLE_QUALITY_REPORT_SQL,
+}
+
+# Stored jobs and their reference SQL; they live in the daily pipeline module.
+STORED_CASES = {
+    "topic_article_scoring": news_sql.TOPIC_ARTICLE_SCORING_SQL,
+    "ranking_with_average": news_sql.RANKING_WITH_AVERAGE_SQL,
+    "article_index_load": news_sql.ARTICLE_INDEX_LOAD_SQL,
+    "daily_digest_job": news_sql.DAILY_DIGEST_JOB_SQL,
+    "land_missing_days": news_sql.LAND_MISSING_DAYS_SQL,
+    "daily_word_ranking": news_sql.DAILY_WORD_RANKING_SQL,
 }
 
 
@@ -57,11 +68,18 @@ def duck(medium):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(CASES) + sorted(STORED_CASES))
 def test_job_matches_reference_sql(spark, medium, duck, name):
-    df = getattr(news_jobs, name)(spark, medium)
+    from tonecast.plans import daily_jobs
+
+    if name in STORED_CASES:
+        df = getattr(daily_jobs, name)(spark, medium)
+        sql = STORED_CASES[name]
+    else:
+        df = getattr(news_jobs, name)(spark, medium)
+        sql = CASES[name]
     got = _rows(df.collect())
-    rel = duck.execute(CASES[name])
+    rel = duck.execute(sql)
     assert [d[0] for d in rel.description] == df.columns
     want = _rows(rel.fetchall())
     assert len(got) == len(want)

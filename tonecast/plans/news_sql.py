@@ -171,3 +171,73 @@ hit_words AS (SELECT ta.date, ta.news_id, unnest({_tokens('ta.body_text')}) AS w
 SELECT h.date, h.word, count(*) AS hits, count(*) * l.polarity_milli / 1000.0 AS polarity_sum,
        count(DISTINCT h.news_id) AS articles
 FROM hit_words h JOIN lex l USING (word) GROUP BY h.date, h.word, l.polarity_milli"""
+
+TOPIC_ARTICLE_SCORING_SQL = f"""
+WITH {CURRENT_ARTICLES}, {SCORED},
+flat AS (SELECT id AS news_id, sectionName AS section_name FROM
+         (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_date DESC,
+                                       fields.bodyText DESC NULLS LAST) AS rn FROM articles)
+         WHERE rn = 1)
+SELECT ta.news_id, ta.section_id, f.section_name, ta.web_publication_date, ta.headline,
+       ta.body_text, ta.wordcount, ta.short_url, ta.production_office,
+       lower(ta.body_text) AS body_text_lower_words, ta.sentiment, ta.daily_top_word, ta.date
+FROM topic_arts ta JOIN flat f USING (news_id)"""
+
+RANKING_WITH_AVERAGE_SQL = f"""
+WITH {CURRENT_ARTICLES}, {SCORED},
+averages AS (SELECT date, avg(sentiment) AS average_sentiment_column FROM topic_arts
+             GROUP BY date)
+SELECT r.date, r.word, r.count, CAST(r.rank AS INTEGER) AS rank, a.average_sentiment_column
+FROM ranked r LEFT JOIN averages a USING (date)"""
+
+ARTICLE_INDEX_LOAD_SQL = f"""
+WITH {CURRENT_ARTICLES}, {SCORED}
+SELECT news_id, date, daily_top_word, sentiment, short_url, headline FROM topic_arts
+WHERE news_id NOT IN (SELECT doc_id FROM index_docs WHERE index_name = 'news_articles')"""
+
+DAILY_DIGEST_JOB_SQL = f"""
+WITH {CURRENT_ARTICLES}, {SCORED},
+per_day AS (SELECT date, daily_top_word, count(*) AS article_count FROM topic_arts
+            GROUP BY date, daily_top_word),
+neg AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date
+                                                    ORDER BY sentiment, news_id) AS k
+                       FROM topic_arts WHERE sentiment IS NOT NULL) WHERE k = 1),
+pos AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date
+                                                    ORDER BY sentiment DESC, news_id) AS k
+                       FROM topic_arts WHERE sentiment IS NOT NULL) WHERE k = 1)
+SELECT c.date, c.daily_top_word, c.article_count,
+       n.short_url AS negative_url, n.sentiment AS negative_sentiment,
+       trim(regexp_replace(n.headline, '[^A-Za-z]+', ' ', 'g'), ' ') AS negative_headline,
+       p.short_url AS positive_url, p.sentiment AS positive_sentiment,
+       trim(regexp_replace(p.headline, '[^A-Za-z]+', ' ', 'g'), ' ') AS positive_headline
+FROM per_day c JOIN neg n USING (date) JOIN pos p USING (date)"""
+
+LAND_MISSING_DAYS_SQL = """
+SELECT CAST(query_date AS DATE) AS landed_date, r.id, r.sectionId AS section_id,
+       r.webPublicationDate AS web_publication_date, r.fields.headline AS headline,
+       r.fields.bodyText AS body_text, r.fields.wordcount AS wordcount, fetched_at, page
+FROM (SELECT query_date, fetched_at, page, unnest(response.results) AS r FROM news_pages)
+WHERE CAST(query_date AS DATE) NOT IN (SELECT landed_date FROM articles)"""
+
+ARTICLE_QUALITY_REPORT_SQL = f"""
+WITH rows_ AS (
+  SELECT a.*, count(*) OVER (PARTITION BY id) AS id_rows,
+         CASE WHEN regexp_matches(trim(fields.wordcount, ' '), '^[+-]?[0-9]+$')
+              THEN try_cast(trim(fields.wordcount, ' ') AS INTEGER) END AS wc,
+         CASE WHEN regexp_matches(webPublicationDate, '{_ISO}')
+              THEN CAST(try_cast(replace(webPublicationDate, 'Z', '') AS TIMESTAMP) AS DATE)
+         END AS pub_day
+  FROM articles a),
+copies AS (SELECT landed_date, count(*) - count(DISTINCT (id, type, sectionId, sectionName,
+                  webPublicationDate, webTitle, webUrl, pillarName, fields)) AS exact_copies
+           FROM articles GROUP BY landed_date)
+SELECT r.landed_date, count(*) AS rows, any_value(c.exact_copies) AS exact_copies,
+       count(*) FILTER (WHERE id_rows > 1) AS repeated_ids,
+       count(*) FILTER (WHERE fields.bodyText IS NULL OR trim(fields.bodyText, ' ') = '')
+         AS null_body,
+       count(*) FILTER (WHERE wc IS NULL) AS bad_wordcount,
+       count(*) FILTER (WHERE webPublicationDate IS NULL
+                        OR NOT regexp_matches(webPublicationDate, '{_ISO}')) AS bad_date,
+       count(*) FILTER (WHERE wc <= 10) AS short,
+       count(*) FILTER (WHERE pub_day < r.landed_date) AS late
+FROM rows_ r JOIN copies c USING (landed_date) GROUP BY r.landed_date"""
