@@ -115,8 +115,9 @@ def daily_digest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The digest of every day with a scored topic article. New days are appended to the
     digest table and get one outbox message each; nothing is sent."""
     t = Tables(spark, folder)
-    d = digest(t)
     root = run_folder(spark, "digest")
+    # The digest is computed once and stored; recording, rendering and the result read it.
+    d = stores.append_log(digest(t), f"{root}/digest")
     new_rows = record_digest(t, d, f"{root}/daily_news")
     new_days = new_rows.select(F.col("news_date").alias("date"))
     stores.append_log(digest_ops.render_digest(d.join(new_days, "date", "left_semi")),
