@@ -215,7 +215,8 @@ FROM per_day c JOIN neg n USING (date) JOIN pos p USING (date)"""
 LAND_MISSING_DAYS_SQL = """
 SELECT CAST(query_date AS DATE) AS landed_date, r.id, r.sectionId AS section_id,
        r.webPublicationDate AS web_publication_date, r.fields.headline AS headline,
-       r.fields.bodyText AS body_text, r.fields.wordcount AS wordcount, fetched_at, page
+       r.fields.bodyText AS body_text, r.fields.wordcount AS wordcount,
+       timezone('UTC', fetched_at) AS fetched_at, page
 FROM (SELECT query_date, fetched_at, page, unnest(response.results) AS r FROM news_pages)
 WHERE CAST(query_date AS DATE) NOT IN (SELECT landed_date FROM articles)"""
 
