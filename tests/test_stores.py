@@ -66,3 +66,11 @@ def test_daily_json_round_trip(spark):
     one_day = read_daily_json(spark, path, schema, days=["2024-03-02"])
     assert [r.id for r in one_day.collect()] == ["b"]
     assert read_daily_json(spark, path, schema).count() == 2
+
+
+def test_scale_conf_sizes_partitions():
+    from tonecast.session import scale_conf
+
+    assert scale_conf(10)["spark.sql.shuffle.partitions"] == "8"
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "8192"

@@ -23,13 +23,31 @@ CORE_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2,
+               max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizing for an expected input size.
+
+    The initial shuffle partition count gives about ``partition_bytes`` of input per task, so a
+    partition fits in executor memory with room for sorting; adaptive execution then coalesces
+    small partitions and splits skewed ones at run time, so over-estimating is cheap."""
+    partitions = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tonecast",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect; ``input_bytes`` sizes the
+    shuffles for the expected input (see ``scale_conf``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**CORE_CONF, **(extra or {})}.items():
+    sizing = scale_conf(input_bytes) if input_bytes else {}
+    for key, value in {**CORE_CONF, **sizing, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_core_conf(spark)
