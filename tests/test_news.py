@@ -134,3 +134,11 @@ def test_global_position_matches_a_single_sort(spark):
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert sorted((r.position, r.k, r.id) for r in got) == [
         (i + 1, k, id_) for i, (k, id_) in enumerate(want)]
+
+
+def test_headline_vs_body(spark, day):
+    _, _, _, lex, scored = day
+    r = news_ops.headline_vs_body(scored, lex).first()
+    # Headlines here are "Headline aN": no lexicon hit, so they score 0.0 and none is sharper.
+    assert (r.articles, r.headline_average, r.sharper_headlines) == (3, 0.0, 0)
+    assert r.body_average == pytest.approx(0.2)

@@ -163,6 +163,20 @@ def topic_post_sentiment(posts: DataFrame, topics: DataFrame, news: DataFrame) -
                     "topic_posts_average", "posts", "all_posts_average"))
 
 
+def reach_weighted_sentiment(posts: DataFrame) -> DataFrame:
+    """Per day: the plain mean post score and the mean weighted by the author's followers
+    (what many readers saw rather than what many authors wrote). Posts without a follower
+    count or score are left out of the weighted mean."""
+    dated = posts.where(F.col("date").isNotNull())
+    w = F.when(F.col("sentiment").isNotNull(), F.col("followers_count").cast("double"))
+    return (dated.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.avg("sentiment").alias("average_sentiment"),
+                 F.try_divide(F.sum(w * F.col("sentiment")), F.sum(w))
+                 .alias("reach_weighted_sentiment"),
+                 F.sum(w).cast("long").alias("reach")))
+
+
 def topic_share(posts: DataFrame, topics: DataFrame) -> DataFrame:
     """Per day with a topic and a post: posts, posts mentioning the topic, and the share."""
     tagged = posts.join(F.broadcast(topics.select("date", "daily_top_word")), "date")

@@ -100,6 +100,22 @@ def lexicon_word_contributions(scored: DataFrame, lexicon: DataFrame) -> DataFra
                     "articles"))
 
 
+def headline_vs_body(scored: DataFrame, lexicon: DataFrame,
+                     loaded: polarity.LexiconMap | None = None) -> DataFrame:
+    """Per day: mean polarity of topic-article headlines beside that of their bodies, and how
+    many headlines run more extreme (larger absolute score) than their body."""
+    with_head = polarity.with_scores(scored.withColumn("_head", word_tokens("headline")),
+                                     "_head", lexicon, key=["news_id"],
+                                     hits_col="_head_hits", sentiment_col="headline_sentiment",
+                                     loaded=loaded)
+    sharper = F.abs(F.col("headline_sentiment")) > F.abs(F.col("sentiment"))
+    return (with_head.groupBy("date", "daily_top_word")
+            .agg(F.count(F.lit(1)).alias("articles"),
+                 F.avg("headline_sentiment").alias("headline_average"),
+                 F.avg("sentiment").alias("body_average"),
+                 F.count(F.when(sharper, 1)).alias("sharper_headlines")))
+
+
 def group_sentiment(scored: DataFrame, key: str, out_key: str) -> DataFrame:
     """Per day and ``key`` (null is its own group): rows, scored rows and mean score."""
     return (scored.groupBy("date", F.col(key).alias(out_key))

@@ -123,6 +123,12 @@ def lexicon_word_contributions(spark: SparkSession, folder: str) -> DataFrame:
     return news_ops.lexicon_word_contributions(t.scored_topic_articles, t.lexicon)
 
 
+def headline_vs_body_polarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether headlines of topic articles run more extreme than the articles themselves."""
+    t = Tables(spark, folder)
+    return news_ops.headline_vs_body(t.scored_topic_articles, t.lexicon, t.lexicon_map)
+
+
 def section_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Average polarity per day and section over all articles."""
     t = Tables(spark, folder)

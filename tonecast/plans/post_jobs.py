@@ -140,6 +140,11 @@ def topic_post_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return activity.topic_post_sentiment(t.scored_posts, t.topics, t.news_series)
 
 
+def post_sentiment_by_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily post polarity, plain and weighted by the authors' followers."""
+    return activity.reach_weighted_sentiment(Tables(spark, folder).scored_posts)
+
+
 def index_preview(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
     """The first ``size`` stored records of each document index by ``doc_id``, as a default
     match-all search shows them."""
