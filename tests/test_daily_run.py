@@ -37,3 +37,37 @@ def test_daily_run_matches_reference(spark, medium):
             assert (r.daily_top_word, r.article_count, avg) == want[r.date]
         else:
             assert r.daily_top_word is None and r.article_count is None
+
+
+def test_daily_run_rerun_changes_nothing(spark, small):
+    from tonecast.session import run_folder
+
+    root = run_folder(spark, "test_daily_rerun")
+    first = sorted(daily_jobs.daily_news_run(spark, small, root=root).collect())
+    tables = ["landed_articles", "word_ranking", "scored_articles", "article_index",
+              "daily_news"]
+
+    def snapshot():
+        out = {}
+        for name in tables:
+            df = spark.read.parquet(f"{root}/{name}")
+            cols = [c for c in df.columns if c != "batch"]
+            out[name] = sorted(map(repr, df.select(*cols).collect()))
+        return out
+
+    before = snapshot()
+    second = sorted(daily_jobs.daily_news_run(spark, small, root=root).collect())
+    assert first == second
+    assert snapshot() == before
+
+
+def test_current_versions_upsert(spark):
+    from tonecast.session import run_folder
+    from tonecast.sources.stores import read_current, upsert_snapshot
+
+    path = run_folder(spark, "test_upsert")
+    upsert_snapshot(spark.createDataFrame([("a", 1), ("b", 1)], "id string, v int"), path, "id")
+    current = upsert_snapshot(spark.createDataFrame([("b", 2), ("c", 2)], "id string, v int"),
+                              path, "id")
+    assert sorted(current.collect()) == [("a", 1), ("b", 2), ("c", 2)]
+    assert sorted(read_current(spark, path).collect()) == [("a", 1), ("b", 2), ("c", 2)]

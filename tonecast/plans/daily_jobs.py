@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonecast import schemas
 from tonecast.operators import digest as digest_ops
@@ -140,15 +141,17 @@ def alert_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
-                   end: str = "2024-04-25") -> DataFrame:
+                   end: str = "2024-04-25", root: str | None = None) -> DataFrame:
     """The whole daily pipeline for a date range, stage by stage, stopping at the first
     failure: land missing days, rank words, score topic articles with the ranking average,
-    load the article index, record the digest. Returns one row per day of the range.
+    load the article index, record the digest. Returns one row per day of the range. The
+    stores live under ``root`` (a fresh run folder when not given); running again over the
+    same root lands nothing, stores nothing new and leaves every table as it was.
 
     Each stage reads the table the stage before it stored, so the lineage is cut at every
     stage: a lost executor re-runs at most the current stage, and no stage recomputes the
     work of an earlier one."""
-    root = run_folder(spark, "daily_news_run")
+    root = root or run_folder(spark, "daily_news_run")
     base = Tables(spark, folder)
 
     def stage(name, fn):
@@ -158,8 +161,12 @@ def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
             raise RuntimeError(f"daily run stopped at stage {name!r}") from exc
 
     landed_now = stage("land", lambda: land_pages(base, f"{root}/landed_articles"))
-    landed_all = base.landed.unionByName(
-        landed_now.select(*[f.name for f in schemas.LANDED_ARTICLE.fields]))
+    # Later stages see the landed table plus every day this store has landed, in this run or
+    # an earlier one over the same root.
+    article_cols = [f.name for f in schemas.LANDED_ARTICLE.fields]
+    store_schema = StructType(landed_now.schema.fields)
+    landed_store = spark.read.schema(store_schema).parquet(f"{root}/landed_articles")
+    landed_all = base.landed.unionByName(landed_store.select(*article_cols))
     t = Tables(spark, folder, landed=landed_all)
 
     ranking = stage("rank", lambda: store_word_ranking(t, f"{root}/word_ranking"))

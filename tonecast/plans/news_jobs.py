@@ -25,8 +25,13 @@ def scan_landed_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_article_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """One current version per article id with its number of landings."""
-    return article_ops.current_version_report(Tables(spark, folder).landed)
+    """One current version per article id with its number of landings, upserted into the keyed
+    current-article table; returns that table."""
+    from tonecast.session import run_folder
+    from tonecast.sources.stores import upsert_snapshot
+
+    report = article_ops.current_version_report(Tables(spark, folder).landed)
+    return upsert_snapshot(report, run_folder(spark, "current_articles"), "id")
 
 
 def articles_in_range(spark: SparkSession, folder: str, start: str = "2024-03-01",
@@ -145,8 +150,15 @@ def office_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    from tonecast.operators.quality import article_quality_report as report
-    return report(Tables(spark, folder).landed)
+    """Per landing day: duplicates, missing text, unusable word counts and dates. Rows that fail
+    validation are also written to a quarantine side table."""
+    from tonecast.operators import quality
+    from tonecast.session import run_folder
+    from tonecast.sources.stores import append_log
+
+    landed = Tables(spark, folder).landed
+    append_log(quality.failing_articles(landed), run_folder(spark, "article_quarantine"))
+    return quality.article_quality_report(landed)
 
 
 def flatten_api_pages(spark: SparkSession, folder: str) -> DataFrame:

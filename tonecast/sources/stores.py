@@ -84,6 +84,34 @@ def append_missing_days(df: DataFrame, path: str, day_col: str,
     return append_new_keys(df, path, day_col, known_keys=known_days)
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest snapshot of a keyed table written by ``upsert_snapshot``."""
+    stored = try_read(spark, path)
+    if stored is None:
+        return None
+    latest = stored.agg(F.max("snapshot")).first()[0]
+    return stored.where(F.col("snapshot") == latest).drop("snapshot")
+
+
+def upsert_snapshot(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Upsert into a keyed table: rows of ``df`` replace stored rows with the same key, other
+    stored rows stay. The merged table is written as the next numbered snapshot folder, so the
+    current table is never overwritten while it is read and earlier snapshots stay readable.
+    Returns the new current table."""
+    spark = df.sparkSession
+    stored = try_read(spark, path)
+    if stored is None:
+        number, merged = 1, df
+    else:
+        latest = stored.agg(F.max("snapshot")).first()[0]
+        kept = (stored.where(F.col("snapshot") == latest).drop("snapshot")
+                .join(df.select(key), key, "left_anti"))
+        number, merged = latest + 1, kept.unionByName(df)
+    target = f"{path}/snapshot={number}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def append_jdbc_missing_days(df: DataFrame, url: str, table: str, day_col: str,
                              properties: dict[str, str] | None = None) -> DataFrame:
     """Append to a JDBC table only the days it does not hold yet."""
