@@ -33,6 +33,11 @@ def word_counts(words: DataFrame) -> DataFrame:
     return words.groupBy("date", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def distinct_words(ranking: DataFrame) -> DataFrame:
+    """The day's distinct ranked words."""
+    return ranking.select("date", "word").distinct()
+
+
 def rank_words(counts: DataFrame) -> DataFrame:
     """Rank 1..n per day: count descending, then word in code-point order (no ties)."""
     w = Window.partitionBy("date").orderBy(F.col("count").desc(), F.col("word"))
