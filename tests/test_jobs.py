@@ -69,3 +69,15 @@ def test_landing_rerun_lands_nothing(spark, small):
     path = run_folder(spark, "test_landing_rerun")
     assert daily_jobs.land_pages(t, path).count() > 0
     assert daily_jobs.land_pages(t, path).count() == 0
+
+
+def test_command_line_lists_and_runs(spark, small, capsys):
+    from tonecast.__main__ import jobs, main
+    from tonecast.session import run_folder
+
+    assert set(JOBS) == set(jobs())
+    assert main(["list"]) == 0
+    assert "news_kpi_by_day" in capsys.readouterr().out
+    out = run_folder(spark, "test_cli")
+    assert main(["run", "daily_top_word", "--tables", small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
