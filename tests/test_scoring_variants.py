@@ -56,3 +56,25 @@ def test_negation_aware_scores_match_python(spark, medium):
                        None if r.sentiment is None else round(r.sentiment, 9))
            for r in news_jobs.negation_aware_scores(spark, medium).collect()}
     assert got == want
+
+
+def test_join_fallback_scores_like_the_constant(spark, medium):
+    from tonecast.functions.text import word_tokens
+    from tonecast.plans.context import Tables
+
+    t = Tables(spark, medium)
+    arts = t.articles.select("news_id", word_tokens("body_text").alias("tokens"))
+    by_map = polarity.add_scores(arts, "tokens", polarity.load_lexicon(t.lexicon))
+    by_join = polarity.score_by_join(arts, ["news_id"], "tokens", t.lexicon)
+
+    def rows(df):
+        return sorted((r.news_id, r.hits, None if r.sentiment is None else round(r.sentiment, 12))
+                      for r in df.select("news_id", "hits", "sentiment").collect())
+
+    assert rows(by_map) == rows(by_join)
+
+
+def test_lexicon_above_bound_is_not_loaded(spark):
+    lex = lexicon(spark, {"a": 1, "b": 2, "c": 3})
+    assert polarity.load_lexicon(lex, max_entries=2) is None
+    assert len(polarity.load_lexicon(lex, max_entries=3)) == 3
