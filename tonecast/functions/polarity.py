@@ -126,13 +126,16 @@ def negation_aware(df: DataFrame, tokens_col: str, lexicon: LexiconMap,
 
 def score_by_join(df: DataFrame, key: list[str], tokens_col: str, lexicon: DataFrame,
                   prefix: str = "") -> DataFrame:
-    """Score a table against a lexicon too large for a constant: explode the tokens, join the
-    lexicon (Spark sizes the join from statistics), sum per row key, join back on the key.
-    ``key`` must identify a row."""
+    """Score a table against a lexicon too large for a constant: explode the tokens, count
+    each word once per row (a word repeated through a text collapses map-side before the
+    join), join the lexicon (Spark sizes the join from statistics and splits a hot word's
+    partition), sum per row key and join back on the key. ``key`` must identify a row."""
     exploded = df.select(*key, F.explode(tokens_col).alias("word"))
-    per_row = (exploded.join(lexicon.select("word", "polarity_milli"), "word")
+    per_word = exploded.groupBy(*key, "word").agg(F.count(F.lit(1)).alias("_n"))
+    per_row = (per_word.join(lexicon.select("word", "polarity_milli"), "word")
                .groupBy(*key)
-               .agg(F.count("*").alias("_hits"), F.sum("polarity_milli").alias("_total")))
+               .agg(F.sum("_n").alias("_hits"),
+                    F.sum(F.col("_n") * F.col("polarity_milli")).alias("_total")))
     joined = df.join(per_row, key, "left")
     hits = F.when(F.col(tokens_col).isNotNull(), F.coalesce("_hits", F.lit(0)))
     sentiment = (F.when(F.col(tokens_col).isNull(), F.lit(None).cast("double"))
