@@ -81,3 +81,16 @@ def test_command_line_lists_and_runs(spark, small, capsys):
     out = run_folder(spark, "test_cli")
     assert main(["run", "daily_top_word", "--tables", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_passes_parameters(spark, small):
+    from tonecast.__main__ import main
+    from tonecast.session import run_folder
+
+    out = run_folder(spark, "test_cli_params")
+    assert main(["run", "missing_article_days", "--tables", small, "--out", out,
+                 "--param", "start=2024-02-26", "--param", "end=2024-02-28"]) == 0
+    assert spark.read.parquet(out).count() <= 3
+    with pytest.raises(SystemExit):
+        main(["run", "missing_article_days", "--tables", small, "--out", out,
+              "--param", "nope=1"])

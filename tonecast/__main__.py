@@ -2,7 +2,8 @@
 
     python -m tonecast list
     python -m tonecast run news_kpi_by_day --tables /data/tables --out /data/out/kpi
-    python -m tonecast run daily_news_run --tables /data/tables --format json --out /data/run
+    python -m tonecast run daily_news_run --tables /data/tables --out /data/run \
+        --param start=2024-02-26 --param end=2024-04-25 --param root=/shared/tonecast
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--input-bytes", type=int, default=None,
                      help="expected input size, to size the shuffles")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="keyword argument of the job, such as start, end or root")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -52,8 +55,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from tonecast.session import build_session
 
+    job = available[args.job]
+    accepted = set(inspect.signature(job).parameters) - {"spark", "folder"}
+    params = dict(p.split("=", 1) for p in args.param)
+    unknown = set(params) - accepted
+    if unknown:
+        parser.error(f"{args.job} takes no parameter {sorted(unknown)}; it takes {sorted(accepted)}")
+
     spark = build_session(input_bytes=args.input_bytes)
-    result = available[args.job](spark, args.tables)
+    result = job(spark, args.tables, **params)
     result.write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
