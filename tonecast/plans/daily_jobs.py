@@ -26,17 +26,20 @@ INDEX_COLUMNS = ["news_id", "date", "daily_top_word", "sentiment", "short_url",
 
 
 def store_word_ranking(t: Tables, path: str) -> DataFrame:
+    """Write the daily word ranking filed by day, replacing only the days computed."""
     ranking = rank_words(t.topic_counts).select("date", "word", "count", "rank")
     stored = stores.overwrite_days(ranking, path)
     return stored.select("date", "word", "count", "rank")
 
 
 def store_scored_articles(t: Tables, path: str) -> DataFrame:
+    """Write the scored topic articles filed by day, replacing only the days computed."""
     scored = t.scored_topic_articles.select(*SCORED_ARTICLE_COLUMNS)
     return stores.overwrite_days(scored, path).select(*SCORED_ARTICLE_COLUMNS)
 
 
 def store_ranking_with_average(t: Tables, path: str) -> DataFrame:
+    """Write the ranking with the day's topic-article average, filed by day."""
     ranking = rank_words(t.topic_counts)
     with_avg = news_ops.ranking_with_average(ranking, t.scored_topic_articles).select(
         "date", "word", "count", "rank", "average_sentiment_column")
@@ -55,6 +58,7 @@ def load_article_index(t: Tables, path: str) -> DataFrame:
 
 
 def digest(t: Tables) -> DataFrame:
+    """The daily digest of the scored topic articles."""
     return digest_ops.daily_digest(t.scored_topic_articles)
 
 
@@ -68,21 +72,25 @@ def record_digest(t: Tables, digest_df: DataFrame, path: str) -> DataFrame:
 # jobs -----------------------------------------------------------------------------------------
 
 def daily_word_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank every day's non-stop words and store the ranking by day."""
     t = Tables(spark, folder)
     return store_word_ranking(t, run_folder(spark, "word_ranking"))
 
 
 def topic_article_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each day's long topic articles and store them by day."""
     t = Tables(spark, folder)
     return store_scored_articles(t, run_folder(spark, "scored_articles"))
 
 
 def ranking_with_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the word ranking with the day's topic-article average on every row."""
     t = Tables(spark, folder)
     return store_ranking_with_average(t, run_folder(spark, "ranking_with_average"))
 
 
 def article_index_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store scored topic articles in the article index, first write wins; returns new records."""
     t = Tables(spark, folder)
     return load_article_index(t, run_folder(spark, "article_index"))
 
@@ -129,12 +137,14 @@ def daily_digest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Render each digest day as an outbox message and append it to the outbox."""
     t = Tables(spark, folder)
     return stores.append_log(digest_ops.render_digest(digest(t)),
                              run_folder(spark, "outbox"))
 
 
 def alert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Append three alert rows per digest day: topic and average, headlines, links."""
     t = Tables(spark, folder)
     alerts = digest_ops.alert_log(digest(t), t.news_series)
     return stores.append_log(alerts, run_folder(spark, "alert_log"))

@@ -36,18 +36,22 @@ def current_article_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def articles_in_range(spark: SparkSession, folder: str, start: str = "2024-03-01",
                       end: str = "2024-03-07") -> DataFrame:
+    """Articles published between two days (both included), newest first, numbered 1..n."""
     return article_ops.articles_in_range(Tables(spark, folder).articles, start, end)
 
 
 def long_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles whose publisher word count is strictly above ten."""
     return article_ops.long_articles(Tables(spark, folder).articles)
 
 
 def article_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article body as the cleaned words the topic and scoring jobs see."""
     return article_ops.article_tokens(Tables(spark, folder).articles)
 
 
 def clean_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Headlines reduced to ASCII letters and single spaces, as the digest shows them."""
     return article_ops.clean_headlines(Tables(spark, folder).articles)
 
 
@@ -58,11 +62,13 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: articles, distinct non-stop words and total non-stop tokens."""
     t = Tables(spark, folder)
     return topic_ops.daily_vocabulary(t.dated_articles, t.stop_words)
 
 
 def approx_daily_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: a HyperLogLog++ estimate of distinct non-stop words (within about 1%)."""
     t = Tables(spark, folder)
     return topic_ops.approx_daily_vocabulary(t.dated_articles, t.stop_words)
 
@@ -73,14 +79,17 @@ def word_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_top_word(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's topic: its most frequent non-stop word, with the count and the runner-up's."""
     return Tables(spark, folder).topics
 
 
 def topic_phrase(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's three highest ranked non-stop words joined by spaces."""
     return topic_ops.topic_phrase(Tables(spark, folder).topic_counts, 3)
 
 
 def topic_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive days that share the same topic word."""
     return topic_ops.topic_streaks(Tables(spark, folder).topics)
 
 
@@ -105,6 +114,7 @@ def negation_aware_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_articles_whole_word(spark: SparkSession, folder: str) -> DataFrame:
+    """Long articles that carry their day's topic as a whole word, with its occurrences."""
     from tonecast.functions.text import word_tokens
 
     t = Tables(spark, folder)
@@ -116,14 +126,17 @@ def topic_articles_whole_word(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_negative_article(spark: SparkSession, folder: str) -> DataFrame:
+    """The lowest scored topic article of each day (ties to the smallest id)."""
     return digest_ops.most_negative(Tables(spark, folder).scored_topic_articles)
 
 
 def most_positive_article(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest scored topic article of each day (ties to the smallest id)."""
     return digest_ops.most_positive(Tables(spark, folder).scored_topic_articles)
 
 
 def lexicon_word_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the lexicon words in the topic articles, their hits and the polarity they add."""
     t = Tables(spark, folder)
     return news_ops.lexicon_word_contributions(t.scored_topic_articles, t.lexicon)
 
@@ -176,6 +189,7 @@ def flatten_api_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_article_days(spark: SparkSession, folder: str, start: str = "2024-02-26",
                          end: str = "2024-04-25") -> DataFrame:
+    """Days of a date range for which no articles have landed yet."""
     from tonecast.operators.landing import missing_days
     return missing_days(Tables(spark, folder).landed, start, end)
 

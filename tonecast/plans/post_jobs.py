@@ -26,6 +26,7 @@ def enrich_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw posts flattened with their author's fields, clashing names renamed."""
     return post_ops.flatten_raw_posts(Tables(spark, folder).table("raw_posts"))
 
 
@@ -44,6 +45,7 @@ def topic_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and language: raw posts and distinct post ids."""
     return post_ops.language_mix(Tables(spark, folder).table("raw_posts"))
 
 
@@ -59,39 +61,48 @@ def post_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker day: live records, posts first delivered that day and repeats."""
     return quality.redelivery_report(Tables(spark, folder).decoded_messages)
 
 
 def late_post_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of creation: records and how many reached the broker over an hour or a day late."""
     return quality.lateness_report(Tables(spark, folder).decoded_messages)
 
 
 def daily_post_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: distinct live posts, authors, mean polarity and the busiest author's share."""
     return activity.daily_post_kpi(Tables(spark, folder).scored_posts)
 
 
 def user_post_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author: distinct posts, mean polarity, first and last post time."""
     return activity.user_activity(Tables(spark, folder).scored_posts)
 
 
 def top_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten authors with most distinct posts on each day."""
     return activity.top_users(Tables(spark, folder).distinct_posts, 10)
 
 
 def top_posts_by_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's five topic posts from the authors with the most followers."""
     t = Tables(spark, folder)
     return activity.top_posts_by_reach(activity.topic_posts(t.distinct_posts, t.topics), 5)
 
 
 def approx_daily_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: a HyperLogLog++ estimate of distinct authors (within about 1%)."""
     return activity.approx_daily_authors(Tables(spark, folder).distinct_posts)
 
 
 def approx_post_sentiment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: post count and sketch estimates of the median and 90th percentile score."""
     return activity.approx_sentiment_quantiles(Tables(spark, folder).scored_posts)
 
 
 def approx_heavy_post_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: words making up at least 1% of the non-stop tokens of live posts."""
     t = Tables(spark, folder)
     counts = activity.post_word_counts(t.distinct_posts.where(F.col("date").isNotNull()),
                                        t.stop_words)
@@ -99,6 +110,7 @@ def approx_heavy_post_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_word_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the non-stop words of live posts ranked by occurrences."""
     from tonecast.operators.topics import rank_words
 
     t = Tables(spark, folder)
@@ -108,11 +120,13 @@ def post_word_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_post_word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of event time: the ten most frequent non-stop words of live posts."""
     t = Tables(spark, folder)
     return activity.hourly_top_words(t.distinct_posts, t.stop_words, 10)
 
 
 def sentiment_distribution_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: live posts in polarity bins of width 0.2 from -1."""
     t = Tables(spark, folder)
     return activity.sentiment_histogram(t.distinct_posts, t.lexicon)
 

@@ -18,6 +18,7 @@ def _setup(spark: SparkSession, folder: str, name: str):
 
 
 def post_index_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the post index consumer over the broker export; returns the records it stored."""
     t, root, messages = _setup(spark, folder, "post_index")
     known = (t.table("index_docs").where(F.col("index_name") == "post_records")
              .select("doc_id"))
@@ -27,18 +28,21 @@ def post_index_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the archive consumer over the broker export; returns the archive."""
     t, root, messages = _setup(spark, folder, "post_archive")
     consumers.post_archive_stream(messages, t.lexicon, f"{root}/archive", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/archive").select(*consumers.ARCHIVE_COLUMNS)
 
 
 def post_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the hourly trend stream in complete mode; returns the final trend."""
     t, root, messages = _setup(spark, folder, "post_trend")
     consumers.post_trend_stream(messages, t.lexicon, f"{root}/trend", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/trend")
 
 
 def post_trend_stream_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the hourly trend stream with a two-hour watermark; returns the closed hours."""
     t, root, messages = _setup(spark, folder, "post_trend_watermarked")
     consumers.post_trend_stream_watermarked(messages, t.lexicon, f"{root}/trend",
                                             f"{root}/checkpoint")
@@ -46,6 +50,7 @@ def post_trend_stream_watermarked(spark: SparkSession, folder: str) -> DataFrame
 
 
 def republish_scored_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish scored live posts to the scored topic; returns what was published."""
     t, root, messages = _setup(spark, folder, "scored_posts_topic")
     consumers.republish_scored_posts(messages, t.lexicon, "parquet",
                                      {"path": f"{root}/topic"}, f"{root}/checkpoint")
@@ -53,6 +58,7 @@ def republish_scored_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_topic_post_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count live posts mentioning each day's topic on the stream; returns the counts."""
     t, root, messages = _setup(spark, folder, "live_topic_counts")
     consumers.live_topic_post_counts(messages, t.lexicon, t.topics, f"{root}/counts",
                                      f"{root}/checkpoint")
@@ -60,6 +66,7 @@ def live_topic_post_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def author_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert on authors with 20 or more posts in a ten-minute window; returns the alerts."""
     t, root, messages = _setup(spark, folder, "author_bursts")
     consumers.author_burst_alerts(messages, t.lexicon, f"{root}/alerts", f"{root}/checkpoint")
     alerts = consumers.latest_alerts(spark.read.parquet(f"{root}/alerts"))
