@@ -124,3 +124,24 @@ def test_archive_and_republish_keep_every_record(spark, medium, world):
     assert published.count() == objects
     sample = json.loads(published.first().value)
     assert {"wordCount", "sentiment", "event_ts", "tweet_id"} <= set(sample)
+
+
+def test_topic_posts_and_producer(spark, medium, world):
+    topics, _, _, _ = world
+    raw = pq.read_table(f"{medium}/raw_posts.parquet").to_pylist()
+    want = []
+    for r in raw:
+        t = ref.post_time(r["created_at"])
+        if r["lang"] != "en" or t is None or t.date() not in topics:
+            continue
+        if topics[t.date()] in (ref.tokens(r["text"]) or []):
+            want.append((r["id"], (r["user"] or {}).get("id"), t.date(), topics[t.date()]))
+    got = [(r.id, r.user_id, r.date, r.daily_top_word)
+           for r in post_jobs.topic_posts(spark, medium).collect()]
+    assert sorted(got) == sorted(want)
+    published = post_jobs.topic_post_producer(spark, medium).collect()
+    assert len(published) == 2 * len(want)
+    assert {r.topic for r in published} == {"posts_live", "posts_archive"}
+    one = json.loads(published[0].value)
+    assert set(one) >= {"tweet_created_at", "tweet_id", "text", "user_id",
+                        "user_acount_created_at", "followers_count", "withheld_in_countries"}
