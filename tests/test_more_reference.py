@@ -91,3 +91,28 @@ def test_article_tokens(spark, medium):
     for news_id, (_, body) in current.items():
         toks = ref.tokens(body)
         assert got[news_id] == (toks, None if toks is None else len(toks))
+
+
+def _four_places(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    text = str(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+    text = text.rstrip("0")
+    return text + "0" if text.endswith(".") else text
+
+
+def test_alert_log(spark, medium, duck):
+    duck.execute(f"CREATE OR REPLACE VIEW index_docs AS SELECT * FROM read_parquet('"
+                 f"{os.path.join(medium, 'index_docs.parquet')}')")
+    digest = duck.execute(news_sql.DAILY_DIGEST_JOB_SQL).fetchall()
+    averages = {r[0]: r[4] for r in duck.execute(news_sql.NEWS_KPI_BY_DAY_SQL).fetchall()}
+    want = set()
+    for d in digest:
+        ts = dt.datetime.combine(d[0], dt.time())
+        want.add((ts, "top_word", f"word={d[1]} average={_four_places(averages[d[0]])}"))
+        want.add((ts, "headlines", f"negative={d[5] or ''} | positive={d[8] or ''}"))
+        want.add((ts, "links", f"negative={d[3] or ''} | positive={d[6] or ''}"))
+    from tonecast.plans import daily_jobs
+
+    got = {(r.ts, r.alert_name, r.details) for r in daily_jobs.alert_log(spark, medium).collect()}
+    assert got == want
