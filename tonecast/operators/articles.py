@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonecast.functions.text import clean_headline, iso_instant, trimmed_int, utc_date, word_tokens
+from tonecast.functions.text import (
+    clean_headline, iso_instant, trimmed_int, utc_date, word_tokens,
+)
+from tonecast.operators.ordering import global_position
 
 
 def current_articles(landed: DataFrame) -> DataFrame:
@@ -67,8 +70,6 @@ def with_tokens(articles: DataFrame, text_col: str = "body_text") -> DataFrame:
 def articles_in_range(articles: DataFrame, start: str, end: str) -> DataFrame:
     """Articles published between two days (both included), newest first, numbered 1..n;
     equal instants are ordered by id."""
-    from tonecast.operators.ordering import global_position
-
     in_range = articles.where(F.col("date").between(F.lit(start).cast("date"),
                                                     F.lit(end).cast("date")))
     order = [F.col("publication_ts").desc(), F.col("news_id").asc()]

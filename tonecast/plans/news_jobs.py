@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonecast.functions import pattern, polarity
+from tonecast.functions.text import word_tokens
 from tonecast.operators import articles as article_ops
 from tonecast.operators import digest as digest_ops
 from tonecast.operators import news as news_ops
+from tonecast.operators import quality
 from tonecast.operators import topics as topic_ops
+from tonecast.operators.landing import flatten_pages, missing_days
 from tonecast.plans.context import Tables
+from tonecast.session import run_folder
+from tonecast.sources.stores import append_log, upsert_snapshot
 
 
 def news_kpi_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +33,6 @@ def scan_landed_articles(spark: SparkSession, folder: str) -> DataFrame:
 def current_article_versions(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per article id with its number of landings, upserted into the keyed
     current-article table; returns that table."""
-    from tonecast.session import run_folder
-    from tonecast.sources.stores import upsert_snapshot
-
     report = article_ops.current_version_report(Tables(spark, folder).landed)
     return upsert_snapshot(report, run_folder(spark, "current_articles"), "id")
 
@@ -101,9 +104,6 @@ def score_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def negation_aware_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Article polarity where a hit right after a negating word counts -0.5 times its value."""
-    from tonecast.functions import polarity
-    from tonecast.functions.text import word_tokens
-
     t = Tables(spark, folder)
     lex = polarity.load_lexicon(t.lexicon)
     if lex is None:
@@ -115,8 +115,6 @@ def negation_aware_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_articles_whole_word(spark: SparkSession, folder: str) -> DataFrame:
     """Long articles that carry their day's topic as a whole word, with its occurrences."""
-    from tonecast.functions.text import word_tokens
-
     t = Tables(spark, folder)
     chosen = news_ops.topic_articles(t.dated_articles, t.topics, match="token")
     occurrences = F.size(F.filter(word_tokens("body_text"),
@@ -165,10 +163,6 @@ def office_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def article_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day: duplicates, missing text, unusable word counts and dates. Rows that fail
     validation are also written to a quarantine side table."""
-    from tonecast.operators import quality
-    from tonecast.session import run_folder
-    from tonecast.sources.stores import append_log
-
     landed = Tables(spark, folder).landed
     append_log(quality.failing_articles(landed), run_folder(spark, "article_quarantine"))
     return quality.article_quality_report(landed)
@@ -176,8 +170,6 @@ def article_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per article of every stored API response, repeats kept."""
-    from tonecast.operators.landing import flatten_pages
-
     pages = Tables(spark, folder).table("news_pages")
     return flatten_pages(pages).select(
         "page_key", "query_date", "page", "position", "id",
@@ -190,15 +182,12 @@ def flatten_api_pages(spark: SparkSession, folder: str) -> DataFrame:
 def missing_article_days(spark: SparkSession, folder: str, start: str = "2024-02-26",
                          end: str = "2024-04-25") -> DataFrame:
     """Days of a date range for which no articles have landed yet."""
-    from tonecast.operators.landing import missing_days
     return missing_days(Tables(spark, folder).landed, start, end)
 
 
 def pattern_polarity_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Articles, raw posts and distinct live posts scored by both the plain lexicon mean and
     the pattern analyser (intensifiers, negation, exclamation)."""
-    from tonecast.functions import pattern
-
     t = Tables(spark, folder)
     articles = t.articles.select(F.lit("article").alias("medium"),
                                  F.col("news_id").alias("item_id"),

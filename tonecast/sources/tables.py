@@ -6,6 +6,8 @@ Declaring the schema saves an inference pass and lets an empty or missing day be
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,8 +45,6 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     The table may be a folder of Parquet files that grows as the broker export lands, or a
     single file; a single file is picked out of its parent folder by name.
     """
-    import os
-
     path = table_path(folder, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
