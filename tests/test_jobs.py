@@ -94,3 +94,14 @@ def test_command_line_passes_parameters(spark, small):
     with pytest.raises(SystemExit):
         main(["run", "missing_article_days", "--tables", small, "--out", out,
               "--param", "nope=1"])
+
+
+def test_command_line_writes_nested_columns_to_csv(spark, small):
+    from tonecast.__main__ import main
+    from tonecast.session import run_folder
+
+    out = run_folder(spark, "test_cli_csv")
+    assert main(["run", "article_tokens", "--tables", small, "--out", out,
+                 "--format", "csv"]) == 0
+    first = spark.read.option("header", "true").csv(out).where("tokens IS NOT NULL").first()
+    assert first.tokens.startswith("[")

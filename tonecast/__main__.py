@@ -29,6 +29,16 @@ def jobs() -> dict:
     return found
 
 
+def flat_for_csv(df):
+    """CSV holds no nested values: arrays, structs and maps are written as JSON text."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    nested = (ArrayType, MapType, StructType)
+    return df.select(*[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tonecast", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -64,7 +74,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(input_bytes=args.input_bytes)
     result = job(spark, args.tables, **params)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    if args.format == "csv":
+        result = flat_for_csv(result)
+    result.write.mode("overwrite").format(args.format).option("header", "true").save(args.out)
     return 0
 
 
