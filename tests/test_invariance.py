@@ -35,3 +35,18 @@ def test_day_store_rerun_changes_nothing(spark, small):
     second = _rows(daily_jobs.store_word_ranking(t, path))
     assert first == second
     assert _rows(spark.read.parquet(path).select("date", "word", "count", "rank")) == first
+
+
+def test_reports_from_stored_post_records_match(spark, small):
+    from tonecast.operators import activity
+    from tonecast.operators import series
+
+    t = Tables(spark, small)
+    stored = daily_jobs.store_post_records(t, run_folder(spark, "test_post_records"))
+    s = Tables(spark, small, post_records=stored)
+    assert _rows(activity.daily_post_kpi(t.scored_posts)) == _rows(
+        activity.daily_post_kpi(s.scored_posts))
+    assert _rows(series.correlation(t.news_series, t.post_series)) == _rows(
+        series.correlation(s.news_series, s.post_series))
+    assert _rows(activity.top_users(t.distinct_posts)) == _rows(
+        activity.top_users(s.distinct_posts))

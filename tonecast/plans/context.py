@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonecast.functions.text import word_tokens
 from tonecast.operators import articles as article_ops
 from tonecast.operators import news as news_ops
 from tonecast.operators import posts as post_ops
@@ -23,11 +24,16 @@ class Tables:
     Spark reuses their shuffle output within a query."""
 
     def __init__(self, spark: SparkSession, folder: str,
-                 landed: DataFrame | None = None) -> None:
+                 landed: DataFrame | None = None,
+                 post_records: DataFrame | None = None) -> None:
+        """``landed`` replaces the landed article table; ``post_records`` is a stored table of
+        distinct scored posts (see ``daily_jobs.store_post_records``) that the post reports
+        then read instead of decoding the broker export again."""
         apply_core_conf(spark)
         self.spark = spark
         self.folder = folder
         self._landed = landed
+        self._post_records = post_records
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -89,10 +95,14 @@ class Tables:
 
     @cached_property
     def distinct_posts(self) -> DataFrame:
+        if self._post_records is not None:
+            return self._post_records.select("tweet_id", *post_ops.REPORT_FIELDS)
         return post_ops.first_delivery(self.decoded_messages, post_ops.REPORT_FIELDS)
 
     @cached_property
     def scored_posts(self) -> DataFrame:
+        if self._post_records is not None:
+            return self._post_records.withColumn("tokens", word_tokens("text"))
         return post_ops.with_post_scores(self.distinct_posts, self.lexicon,
                                          loaded=self.lexicon_map)
 

@@ -13,6 +13,7 @@ from tonecast import schemas
 from tonecast.operators import digest as digest_ops
 from tonecast.operators import landing
 from tonecast.operators import news as news_ops
+from tonecast.operators import posts as post_ops
 from tonecast.operators.topics import rank_words
 from tonecast.plans.context import Tables
 from tonecast.session import run_folder
@@ -57,6 +58,17 @@ def load_article_index(t: Tables, path: str) -> DataFrame:
     return stored.select(*INDEX_COLUMNS)
 
 
+POST_RECORD_COLUMNS = ["tweet_id", *post_ops.REPORT_FIELDS, "hits", "sentiment"]
+
+
+def store_post_records(t: Tables, path: str) -> DataFrame:
+    """Write the distinct live posts with their scores, filed by day of event time (posts
+    without a parseable time under a null day), replacing only the days computed. Post reports
+    can then start from this table: ``Tables(spark, folder, post_records=stored)``."""
+    records = t.scored_posts.select(*POST_RECORD_COLUMNS)
+    return stores.overwrite_days(records, path).select(*POST_RECORD_COLUMNS)
+
+
 def digest(t: Tables) -> DataFrame:
     """The daily digest of the scored topic articles."""
     return digest_ops.daily_digest(t.scored_topic_articles)
