@@ -9,7 +9,7 @@ import pytest
 
 from tonecast.plans import news_jobs, news_sql
 
-TABLES = ["articles", "news_pages", "stop_words", "lexicon", "index_docs"]
+TABLES = ["articles", "news_pages", "stop_words", "lexicon", "index_docs", "raw_posts"]
 
 CASES = {
     "news_kpi_by_day": news_sql.NEWS_KPI_BY_DAY_SQL,
@@ -32,6 +32,15 @@ CASES = {
     "articles_in_range": news_sql.ARTICLES_IN_RANGE_SQL,
     "lexicon_word_contributions": news_sql.LEXICON_WORD_CONTRIBUTIONS_SQL,
     "article_quality_report": news_sql.ARTICLE_QUALITY_REPORT_SQL,
+    "scan_landed_articles": news_sql.SCAN_LANDED_ARTICLES_SQL,
+}
+
+# Post jobs with reference SQL.
+POST_CASES = {
+    "index_preview": news_sql.INDEX_PREVIEW_SQL,
+    "flatten_posts": news_sql.FLATTEN_POSTS_SQL,
+    "post_language_mix": news_sql.POST_LANGUAGE_MIX_SQL,
+    "score_posts": news_sql.SCORE_POSTS_SQL,
 }
 
 # Stored jobs and their reference SQL; they live in the daily pipeline module.
@@ -68,11 +77,14 @@ def duck(medium):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(CASES) + sorted(STORED_CASES))
+@pytest.mark.parametrize("name", sorted(CASES) + sorted(STORED_CASES) + sorted(POST_CASES))
 def test_job_matches_reference_sql(spark, medium, duck, name):
-    from tonecast.plans import daily_jobs
+    from tonecast.plans import daily_jobs, post_jobs
 
-    if name in STORED_CASES:
+    if name in POST_CASES:
+        df = getattr(post_jobs, name)(spark, medium)
+        sql = POST_CASES[name]
+    elif name in STORED_CASES:
         df = getattr(daily_jobs, name)(spark, medium)
         sql = STORED_CASES[name]
     else:

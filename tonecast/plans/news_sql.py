@@ -242,3 +242,55 @@ SELECT r.landed_date, count(*) AS rows, any_value(c.exact_copies) AS exact_copie
        count(*) FILTER (WHERE wc <= 10) AS short,
        count(*) FILTER (WHERE pub_day < r.landed_date) AS late
 FROM rows_ r JOIN copies c USING (landed_date) GROUP BY r.landed_date"""
+
+SCAN_LANDED_ARTICLES_SQL = f"""
+SELECT id AS news_id, sectionId AS section_id, sectionName AS section_name,
+       webPublicationDate AS web_publication_date, fields.headline AS headline,
+       fields.bodyText AS body_text,
+       CASE WHEN regexp_matches(trim(fields.wordcount, ' '), '^[+-]?[0-9]+$')
+            THEN try_cast(trim(fields.wordcount, ' ') AS INTEGER) END AS wordcount,
+       fields.shortUrl AS short_url, fields.productionOffice AS production_office, landed_date,
+       CASE WHEN regexp_matches(webPublicationDate, '{_ISO}')
+            THEN CAST(try_cast(replace(webPublicationDate, 'Z', '') AS TIMESTAMP) AS DATE)
+       END AS date
+FROM articles"""
+
+INDEX_PREVIEW_SQL = """
+SELECT index_name, CAST(place AS INTEGER) AS place, doc_id,
+       timezone('UTC', stored_at) AS stored_at
+FROM (SELECT *, row_number() OVER (PARTITION BY index_name ORDER BY doc_id) AS place
+      FROM index_docs) WHERE place <= 10"""
+
+FLATTEN_POSTS_SQL = """
+SELECT id AS tweet_id, created_at AS tweet_created_at, text, "user".id AS user_id,
+       "user".name AS name, "user".created_at AS user_acount_created_at,
+       "user".location AS location, "user".url AS url, "user".protected AS protected,
+       "user".verified AS verified, "user".followers_count AS followers_count,
+       "user".friends_count AS friends_count, "user".listed_count AS listed_count,
+       "user".favourites_count AS favourites_count, "user".statuses_count AS statuses_count,
+       "user".withheld_in_countries AS withheld_in_countries
+FROM raw_posts"""
+
+# Day of a social API time such as 'Mon Apr 11 09:15:00 +0200 2022', in UTC.
+_POST_DAY = ("CAST(timezone('UTC', try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y')) "
+             "AS DATE)")
+
+POST_LANGUAGE_MIX_SQL = f"""
+SELECT day AS date, lang, count(*) AS posts, count(DISTINCT id) AS distinct_posts
+FROM (SELECT {_POST_DAY} AS day, lang, id FROM raw_posts
+      WHERE regexp_matches(created_at,
+            '^[A-Za-z]{{3}} [A-Za-z]{{3}} [0-9]{{2}} [0-9:]{{8}} [+-][0-9]{{4}} [0-9]{{4}}$'))
+WHERE day IS NOT NULL
+GROUP BY day, lang"""
+
+SCORE_POSTS_SQL = f"""
+WITH lex AS (SELECT word, polarity_milli FROM lexicon),
+numbered AS (SELECT row_number() OVER () AS rid, id, text FROM raw_posts),
+tok AS (SELECT rid, unnest({_tokens('text')}) AS word FROM numbered),
+hits AS (SELECT rid, count(*) AS hits, CAST(sum(polarity_milli) AS BIGINT) AS total
+         FROM tok JOIN lex USING (word) GROUP BY rid)
+SELECT n.id,
+       CASE WHEN n.text IS NULL THEN NULL ELSE coalesce(h.hits, 0) END AS hits,
+       CASE WHEN n.text IS NULL THEN NULL WHEN coalesce(h.hits, 0) = 0 THEN 0.0
+            ELSE h.total / (1000.0 * h.hits) END AS sentiment
+FROM numbered n LEFT JOIN hits h USING (rid)"""
