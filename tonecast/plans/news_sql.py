@@ -1,5 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the article jobs in ``news_jobs``, over the input tables
-registered as views under their own names. It states each result a second way, row by row,
+"""Reference SQL (DuckDB dialect) for the article, stored-stage and raw-post jobs of
+``news_jobs``, ``daily_jobs`` and ``post_jobs``, over the input tables registered as views
+under their own names. It states each result a second way, row by row,
 and the tests compare the Spark jobs with it."""
 
 # Python's white space in RE2 syntax: RE2's \s lacks U+000B and the Unicode spaces.
