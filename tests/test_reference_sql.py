@@ -41,6 +41,7 @@ POST_CASES = {
     "flatten_posts": news_sql.FLATTEN_POSTS_SQL,
     "post_language_mix": news_sql.POST_LANGUAGE_MIX_SQL,
     "score_posts": news_sql.SCORE_POSTS_SQL,
+    "topic_posts": news_sql.TOPIC_POSTS_SQL,
 }
 
 # Stored jobs and their reference SQL; they live in the daily pipeline module.

@@ -295,3 +295,12 @@ SELECT n.id,
        CASE WHEN n.text IS NULL THEN NULL WHEN coalesce(h.hits, 0) = 0 THEN 0.0
             ELSE h.total / (1000.0 * h.hits) END AS sentiment
 FROM numbered n LEFT JOIN hits h USING (rid)"""
+
+TOPIC_POSTS_SQL = f"""
+WITH {CURRENT_ARTICLES},
+dated AS (SELECT id, "user".id AS user_id, lang, text, {_POST_DAY} AS day FROM raw_posts
+          WHERE regexp_matches(created_at,
+                '^[A-Za-z]{{3}} [A-Za-z]{{3}} [0-9]{{2}} [0-9:]{{8}} [+-][0-9]{{4}} [0-9]{{4}}$'))
+SELECT p.id, p.user_id, p.day AS date, t.daily_top_word
+FROM dated p JOIN topics t ON t.date = p.day
+WHERE p.lang = 'en' AND list_contains({_tokens('p.text')}, t.daily_top_word)"""
