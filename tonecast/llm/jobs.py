@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonecast.llm import packing, sharding
+from tonecast.llm import (
+    decontamination, packing, secret_scan, sharding, simhash, text_fingerprints,
+)
 from tonecast.session import run_folder
 from tonecast.sources.tables import read_table
 
@@ -30,3 +32,58 @@ def packed_documents(spark: SparkSession, folder: str,
                                     tokenizer_folder or os.environ["TOKENIZER_DIR"])
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints of three-word shingles are within 3 bits."""
+    grouped = simhash.near_duplicates(read_table(spark, folder, "documents"), 3, 3)
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+                          .alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs in benchmark items, and in which."""
+    docs = read_table(spark, folder, "documents")
+    found = decontamination.benchmark_passages(docs, read_table(spark, folder, "benchmark"))
+    items = F.array_join(F.array_sort(F.col("found.items").cast("array<string>")), ",")
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id", "found.n_words", "found.n_hit",
+        F.size("found.items").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        decontamination.is_contaminated(F.col("found")).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the secrets in every document: counts, positions, and a digest of the base kinds."""
+    docs = read_table(spark, folder, "documents")
+    spans = docs.select("doc_id", secret_scan.find_secrets(docs)["spans"].alias("found"))
+
+    def listed(found):
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+
+    base = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return spans.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+        count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited copy of it, and compare both and the next one."""
+    texts = text_fingerprints.with_next_text(read_table(spark, folder, "documents"))
+    prints = texts.select(
+        "doc_id", "text", text_fingerprints.edited(F.col("text"), F.col("next_text")).alias("edit"),
+        text_fingerprints.fingerprint(F.col("text")).alias("own"),
+        text_fingerprints.fingerprint(F.col("next_text")).alias("next"))
+    prints = prints.withColumn("edited", text_fingerprints.fingerprint(F.col("edit")))
+    return prints.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edit", 256).alias("edited_sha256"),
+        text_fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        text_fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
+        text_fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        text_fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"))

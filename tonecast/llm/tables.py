@@ -10,7 +10,8 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,3 +64,20 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[
             yield batch(out)
 
     return df.mapInArrow(run, fields)
+
+
+def map_texts(context: SparkContext, rows: Callable[[pa.Array], list[tuple]], schema: str,
+              text: Column) -> Column:
+    """A struct column computed from a text column, batch by batch: ``rows`` returns one tuple of
+    the fields of ``schema`` for every text of a batch. Other columns never pass through Python."""
+    ship_package(context)
+    fields = StructType.fromDDL(schema)
+
+    def run(texts: pa.Array) -> pa.Array:
+        arrow = to_arrow_schema(fields)
+        columns = zip(*rows(texts)) if len(texts) else [[] for _ in arrow]
+        return pa.StructArray.from_arrays(
+            [pa.array(column, f.type) for column, f in zip(columns, arrow)], fields=list(arrow))
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return arrow_udf(run, fields)(text)
