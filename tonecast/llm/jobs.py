@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm import (
-    decontamination, packing, secret_scan, sharding, simhash, text_fingerprints,
+    decontamination, language, packing, secret_scan, sharding, simhash, text_fingerprints, warc,
 )
 from tonecast.session import run_folder
 from tonecast.sources.tables import read_table
@@ -87,3 +87,25 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         text_fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
         text_fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         text_fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document with a model trained on four fifths of the labels;
+    the other fifth, ``held_out``, tells how good it is."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = language.train(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"),
+                       language.identify(docs, model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
+        "found.accepted")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then find every one of them through the capture index and read it."""
+    pages = read_table(spark, folder, "pages")
+    archive = run_folder(spark, "archive")
+    directory = warc.write_archive(pages, archive)
+    keys = pages.select(warc.url_key(F.col("url")).alias("key"))
+    return warc.read_captures(keys, directory, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

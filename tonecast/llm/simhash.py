@@ -78,7 +78,8 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
         .where("even or not odd_flip")
         .select("a", "odd_flip", F.col("half").bitwiseXOR(F.col("flip")).alias("half")))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (look_ups.join(table, "half")
+    # Both sides are many times the stored table they are made from, so neither may be broadcast.
+    return (look_ups.join(table.hint("merge"), "half")
             .where((F.col("odd_flip") | (F.col("a") < F.col("b"))) & apart.between(1, distance))
             .select("a", "b"))
 

@@ -68,13 +68,15 @@ def with_next_text(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
     """``doc_id, text, next_text``: the text of the next document by doc_id; the last is followed
     by the first. Null texts become empty, null ids come first, and ties go by the text's hash.
 
-    The ids are cut at quantiles into slices of about ``slice_bytes`` of text, ordered one by one.
+    The ids are cut at quantiles into slices, ordered one by one: several for every task, and of
+    at most about ``slice_bytes`` of text.
     The first document of each slice also goes to the slice before it, which lacks only that."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    slices = min(MOST_SLICES, -(-total // slice_bytes) or 1)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(MOST_SLICES, max(4 * tasks, -(-total // slice_bytes)))
     cuts = sorted({int(q) for q in rows.approxQuantile(
-        "doc_id", [i / slices for i in range(1, slices)], 0.1 / slices)}) if slices > 1 else []
+        "doc_id", [i / slices for i in range(1, slices)], 0.1 / slices)})
     # A lookup in two steps: the block of cuts, then the cut.
     width = math.isqrt(len(cuts)) + 1
     blocks = [cuts[i:i + width] for i in range(0, len(cuts), width)] or [[]]
