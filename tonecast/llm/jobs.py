@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm import (
-    decontamination, language, packing, secret_scan, sharding, simhash, text_fingerprints, warc,
+    decontamination, language, main_text, packing, pseudo_likelihood, secret_scan, sharding,
+    simhash, text_fingerprints, warc,
 )
 from tonecast.session import run_folder
 from tonecast.sources.tables import read_table
@@ -109,3 +110,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     keys = pages.select(warc.url_key(F.col("url")).alias("key"))
     return warc.read_captures(keys, directory, archive).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a language model trained on all of them: the summed log probability
+    of the words, and its mean, which compares texts of different length."""
+    docs = read_table(spark, folder, "documents")
+    model = pseudo_likelihood.train(docs)
+    scored = docs.select("doc_id", pseudo_likelihood.score_texts(docs, model).alias("found"))
+    return scored.select("doc_id", "found.n_words", "found.log_prob",
+                         F.try_divide("found.log_prob", "found.n_words").alias("mean_log_prob"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_table(spark, folder, "pages")
+    text = main_text.extract_text(pages, main_text.train(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
