@@ -129,8 +129,8 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.5,
 def calibrated(model: LanguageModel, held: list[tuple[str, int]]) -> LanguageModel:
     """Choose the temperature under which held-back labels are likeliest, counting one more right
     and one more wrong than there are, so that a faultless sample doesn't prove certainty.
-    Predictions are refused below a half, or lower if that would refuse over one in a thousand
-    that are right."""
+    Predictions are refused when the best language is hardly likelier than a blind guess, or later
+    still if that would refuse over one in a thousand that are right; short and mixed texts stay."""
     if not held:
         return model
     logits = np.array([model.logits(text) for text, _ in held])
@@ -146,7 +146,7 @@ def calibrated(model: LanguageModel, held: list[tuple[str, int]]) -> LanguageMod
     t = min(np.geomspace(0.05, 20, 60), key=loss)
     p = softmax(logits / t)
     right = p.max(axis=1)[p.argmax(axis=1) == truth]
-    least = min(0.5, float(np.quantile(right, 0.001))) if len(right) else 0.0
+    least = min(1.25 / len(model.languages), float(np.quantile(right, 0.001))) if len(right) else 0.0
     return LanguageModel(model.languages, model.weights, model.bias, float(t), least)
 
 
