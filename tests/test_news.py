@@ -136,6 +136,24 @@ def test_global_position_matches_a_single_sort(spark):
         (i + 1, k, id_) for i, (k, id_) in enumerate(want)]
 
 
+def test_positions_have_no_gaps_over_many_slices(spark):
+    from tonecast.operators.ordering import global_position
+    from tonecast.operators.topics import rank_words
+
+    many = spark.range(300_000).select(
+        F.col("id"), F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 40).alias("other"))
+    got = global_position(many.repartition(9), [F.col("k").asc()]).agg(
+        F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(got) == (300_000, 1, 300_000)
+
+    counts = many.select(F.when(F.col("id") < 250_000, "2024-03-01").otherwise("2024-03-02")
+                         .cast("date").alias("date"), F.col("id").cast("string").alias("word"),
+                         (F.col("k") % 5).alias("count"))
+    days = rank_words(counts.repartition(9)).groupBy("date").agg(
+        F.countDistinct("rank"), F.max("rank")).orderBy("date").collect()
+    assert [tuple(d)[1:] for d in days] == [(250_000, 250_000), (50_000, 50_000)]
+
+
 def test_headline_vs_body(spark, day):
     _, _, _, lex, scored = day
     r = news_ops.headline_vs_body(scored, lex).first()

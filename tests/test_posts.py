@@ -85,7 +85,7 @@ def test_score_same_text_same_value_as_article(spark):
     a = news_ops.score_articles(article_ops.article_table(
         articles(spark, [("a", "2024-03-05T00:00:00Z", body, "5")])), lex).first()
     raw = _raw(spark, [(1, "Tue Mar 05 10:00:00 +0000 2024", body, "en")])
-    p = post_ops.with_post_scores(raw, lex, key="id").first()
+    p = post_ops.with_post_scores(raw, lex).first()
     assert (a.hits, a.sentiment) == (p.hits, p.sentiment) == (3, pytest.approx(0.4))
 
 
@@ -116,3 +116,18 @@ def test_topic_post_sentiment(spark):
     assert (r[0].topic_posts, r[0].posts, r[0].news_average) == (2, 3, 0.2)
     assert r[0].topic_posts_average == pytest.approx(0.3)
     assert r[0].all_posts_average == pytest.approx(0.1 / 3)
+
+
+def test_numbers_are_no_texts(spark):
+    import datetime as dt
+
+    from helpers import messages
+    from tonecast.operators.posts import decode_messages
+
+    # Made-up records with fields of the wrong kind.
+    values = [b'{"tweet_id":7,"text":5,"name":true,"url":{"a":1},"location":"x"}',
+              b'{"tweet_id":8,"text":"t\\u00e9","name":null,"followers_count":"many"}']
+    rows = [(0, i, dt.datetime(2024, 3, 5), v) for i, v in enumerate(values)]
+    a, b = decode_messages(messages(spark, rows)).orderBy("offset").collect()
+    assert (a.tweet_id, a.text, a.name, a.url, a.location) == ("7", None, None, None, "x")
+    assert (b.tweet_id, b.text, b.name, b.followers_count) == ("8", "t\u00e9", None, None)

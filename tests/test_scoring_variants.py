@@ -1,5 +1,6 @@
 import pytest
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 import post_reference as ref
@@ -64,8 +65,11 @@ def test_join_fallback_scores_like_the_constant(spark, medium):
 
     t = Tables(spark, medium)
     arts = t.articles.select("news_id", word_tokens("body_text").alias("tokens"))
+    # Ids may repeat, with the same text or another.
+    arts = arts.unionByName(arts.limit(50)).unionByName(
+        arts.limit(50).withColumn("tokens", word_tokens(F.lit("good bad good"))))
     by_map = polarity.add_scores(arts, "tokens", polarity.load_lexicon(t.lexicon))
-    by_join = polarity.score_by_join(arts, ["news_id"], "tokens", t.lexicon)
+    by_join = polarity.score_by_join(arts, "tokens", t.lexicon)
 
     def rows(df):
         return sorted((r.news_id, r.hits, None if r.sentiment is None else round(r.sentiment, 12))

@@ -72,5 +72,5 @@ def test_scale_conf_sizes_partitions():
     from tonecast.session import scale_conf
 
     assert scale_conf(10)["spark.sql.shuffle.partitions"] == "8"
-    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "819200"
     assert scale_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "8192"

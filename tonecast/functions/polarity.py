@@ -124,19 +124,21 @@ def negation_aware(df: DataFrame, tokens_col: str, lexicon: LexiconMap,
             .drop("_hits"))
 
 
-def score_by_join(df: DataFrame, key: list[str], tokens_col: str, lexicon: DataFrame,
+def score_by_join(df: DataFrame, tokens_col: str, lexicon: DataFrame,
                   prefix: str = "") -> DataFrame:
-    """Score a table against a lexicon too large for a constant: explode the tokens, count
-    each word once per row (a word repeated through a text collapses map-side before the
-    join), join the lexicon (Spark sizes the join from statistics and splits a hot word's
-    partition), sum per row key and join back on the key. ``key`` must identify a row."""
-    exploded = df.select(*key, F.explode(tokens_col).alias("word"))
-    per_word = exploded.groupBy(*key, "word").agg(F.count(F.lit(1)).alias("_n"))
-    per_row = (per_word.join(lexicon.select("word", "polarity_milli"), "word")
-               .groupBy(*key)
-               .agg(F.sum("_n").alias("_hits"),
-                    F.sum(F.col("_n") * F.col("polarity_milli")).alias("_total")))
-    joined = df.join(per_row, key, "left")
+    """Score a table against a lexicon too large for a constant. A score depends on the tokens
+    alone, so they are the key, by their digest, and rows may repeat an id: each distinct text is
+    exploded once, its words are counted before the join (Spark sizes the join from statistics and
+    splits a hot word's partition), and the sums are joined back."""
+    keyed = df.withColumn("_text", F.sha2(F.array_join(tokens_col, " "), 256))
+    texts = keyed.groupBy("_text").agg(F.first(tokens_col).alias("_tokens"))
+    per_word = (texts.select("_text", F.explode("_tokens").alias("word"))
+                .groupBy("_text", "word").agg(F.count(F.lit(1)).alias("_n")))
+    per_text = (per_word.join(lexicon.select("word", "polarity_milli"), "word")
+                .groupBy("_text")
+                .agg(F.sum("_n").alias("_hits"),
+                     F.sum(F.col("_n") * F.col("polarity_milli")).alias("_total")))
+    joined = keyed.join(per_text, "_text", "left").drop("_text")
     hits = F.when(F.col(tokens_col).isNotNull(), F.coalesce("_hits", F.lit(0)))
     sentiment = (F.when(F.col(tokens_col).isNull(), F.lit(None).cast("double"))
                  .when(F.coalesce("_hits", F.lit(0)) == 0, F.lit(0.0))
@@ -145,15 +147,14 @@ def score_by_join(df: DataFrame, key: list[str], tokens_col: str, lexicon: DataF
             .withColumn(f"{prefix}sentiment", sentiment).drop("_hits", "_total"))
 
 
-def with_scores(df: DataFrame, tokens_col: str, lexicon: DataFrame, key: list[str],
+def with_scores(df: DataFrame, tokens_col: str, lexicon: DataFrame,
                 hits_col: str = "hits", sentiment_col: str = "sentiment",
                 loaded: LexiconMap | None = None) -> DataFrame:
     """Add ``hits`` and ``sentiment`` for ``tokens_col``: by constant lookup when the lexicon
-    is within bounds (``loaded`` passes one read before), else by join on ``key`` (a unique
-    row key)."""
+    is within bounds (``loaded`` passes one read before), else by join."""
     lex = loaded if loaded is not None else load_lexicon(lexicon)
     if lex is not None:
         return add_scores(df, tokens_col, lex, hits_col, sentiment_col)
-    scored = score_by_join(df, key, tokens_col, lexicon, prefix="_s_")
+    scored = score_by_join(df, tokens_col, lexicon, prefix="_s_")
     return (scored.withColumnRenamed("_s_hits", hits_col)
             .withColumnRenamed("_s_sentiment", sentiment_col))

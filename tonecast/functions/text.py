@@ -53,10 +53,6 @@ def iso_instant(raw: Column | str) -> Column:
     return F.when(c.rlike(_ISO_INSTANT), F.try_to_timestamp(c))
 
 
-def is_iso_instant(raw: Column | str) -> Column:
-    return F.coalesce(_col(raw).rlike(_ISO_INSTANT), F.lit(False))
-
-
 def post_instant(raw: Column | str) -> Column:
     """A social API time such as ``Mon Apr 11 09:15:00 +0200 2022`` as a UTC instant, else
     null. The day name is checked for shape only, as the format cannot parse it."""

@@ -41,7 +41,7 @@ def score_articles(articles: DataFrame, lexicon: DataFrame,
                    loaded: polarity.LexiconMap | None = None) -> DataFrame:
     """Add ``tokens``, ``hits`` and ``sentiment`` computed from the body (not the headline)."""
     return polarity.with_scores(articles.withColumn("tokens", word_tokens("body_text")),
-                                "tokens", lexicon, key=["news_id"], loaded=loaded)
+                                "tokens", lexicon, loaded=loaded)
 
 
 def scored_topic_articles(articles: DataFrame, topics: DataFrame, lexicon: DataFrame,
@@ -105,7 +105,7 @@ def headline_vs_body(scored: DataFrame, lexicon: DataFrame,
     """Per day: mean polarity of topic-article headlines beside that of their bodies, and how
     many headlines run more extreme (larger absolute score) than their body."""
     with_head = polarity.with_scores(scored.withColumn("_head", word_tokens("headline")),
-                                     "_head", lexicon, key=["news_id"],
+                                     "_head", lexicon,
                                      hits_col="_head_hits", sentiment_col="headline_sentiment",
                                      loaded=loaded)
     sharper = F.abs(F.col("headline_sentiment")) > F.abs(F.col("sentiment"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonecast import schemas
 from tonecast.functions import polarity
-from tonecast.functions.jsoncodec import decode_post, encode_record
+from tonecast.functions.jsoncodec import decode_post, encode_record, post_field
 from tonecast.functions.text import post_instant, space_piece_count, utc_date, word_tokens
 
 LIVE_TOPIC = "posts_live"
@@ -32,7 +32,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     when it does not parse) and its UTC ``date``. Stateless: the same for tables and streams."""
     parsed = messages.select("partition", "offset", "timestamp",
                              decode_post("value").alias("_p"))
-    return (parsed.select("partition", "offset", "timestamp", "_p.*")
+    return (parsed.select("partition", "offset", "timestamp",
+                          *[post_field("_p", c).alias(c) for c in PARSED_FIELDS])
             .withColumn("event_ts", post_instant("tweet_created_at"))
             .withColumn("date", utc_date("event_ts")))
 
@@ -61,11 +62,11 @@ def first_delivery(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
             .select("tweet_id", "_v.*"))
 
 
-def with_post_scores(posts: DataFrame, lexicon: DataFrame, key: str = "tweet_id",
+def with_post_scores(posts: DataFrame, lexicon: DataFrame,
                      loaded: polarity.LexiconMap | None = None) -> DataFrame:
     """Add ``tokens``, ``hits`` and ``sentiment`` of the post text."""
     return polarity.with_scores(posts.withColumn("tokens", word_tokens("text")), "tokens",
-                                lexicon, key=[key], loaded=loaded)
+                                lexicon, loaded=loaded)
 
 
 def enrich(decoded: DataFrame, lexicon: DataFrame) -> DataFrame:

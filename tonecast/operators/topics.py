@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonecast.functions.text import word_tokens
+from tonecast.operators.ordering import global_position
 
 
 def stop_word_set(stop_words: DataFrame) -> DataFrame:
@@ -38,16 +39,22 @@ def distinct_words(ranking: DataFrame) -> DataFrame:
     return ranking.select("date", "word").distinct()
 
 
+def by_count() -> list[Column]:
+    """The ranking's order: most frequent first, ties by word."""
+    return [F.col("count").desc(), F.col("word").asc()]
+
+
 def rank_words(counts: DataFrame) -> DataFrame:
-    """Rank 1..n per day: count descending, then word in code-point order (no ties)."""
-    w = Window.partitionBy("date").orderBy(F.col("count").desc(), F.col("word"))
-    return counts.withColumn("rank", F.row_number().over(w))
+    """Rank 1..n per day: count descending, then word in code-point order (no ties). A day's
+    vocabulary is shared out over several tasks."""
+    return global_position(counts, by_count(), "rank", within="date")
 
 
 def top_words(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest ranked words of each day. A rank filter over a window is planned as a
     group limit that trims each day to ``k`` rows before the shuffle."""
-    return rank_words(counts).where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(*by_count()))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def daily_topics(counts: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def flatten_posts(spark: SparkSession, folder: str) -> DataFrame:
 def score_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Lexicon polarity of every raw post text, scored exactly as article bodies are."""
     t = Tables(spark, folder)
-    scored = post_ops.with_post_scores(t.table("raw_posts"), t.lexicon, key="id")
+    scored = post_ops.with_post_scores(t.table("raw_posts"), t.lexicon)
     return scored.select("id", "hits", "sentiment")
 
 
@@ -93,7 +93,7 @@ def top_posts_by_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: a HyperLogLog++ estimate of distinct authors (within about 1%)."""
-    return activity.approx_daily_authors(Tables(spark, folder).distinct_posts)
+    return activity.approx_daily_authors(Tables(spark, folder).decoded_messages)
 
 
 def approx_post_sentiment_quantiles(spark: SparkSession, folder: str) -> DataFrame:

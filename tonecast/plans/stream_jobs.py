@@ -60,7 +60,10 @@ def republish_scored_posts(spark: SparkSession, folder: str) -> DataFrame:
 def live_topic_post_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count live posts mentioning each day's topic on the stream; returns the counts."""
     t, root, messages = _setup(spark, folder, "live_topic_counts")
-    consumers.live_topic_post_counts(messages, t.lexicon, t.topics, f"{root}/counts",
+    # The topics are stored first, or every micro-batch would rank all articles again.
+    t.topics.write.parquet(f"{root}/topics")
+    topics = spark.read.schema(t.topics.schema).parquet(f"{root}/topics")
+    consumers.live_topic_post_counts(messages, t.lexicon, topics, f"{root}/counts",
                                      f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/counts")
 

@@ -23,14 +23,13 @@ CORE_CONF = {
 }
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2,
-               max_partitions: int = 100_000) -> dict[str, str]:
+def scale_conf(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2) -> dict[str, str]:
     """Shuffle and scan sizing for an expected input size.
 
     The initial shuffle partition count gives about ``partition_bytes`` of input per task, so a
     partition fits in executor memory with room for sorting; adaptive execution then coalesces
     small partitions and splits skewed ones at run time, so over-estimating is cheap."""
-    partitions = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(8, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

@@ -16,8 +16,11 @@ def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Nothing is there, or only an empty folder; any other failure is not an empty store.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite_days(df: DataFrame, path: str, day_col: str = "date",
@@ -113,14 +116,15 @@ def upsert_snapshot(df: DataFrame, path: str, key: str) -> DataFrame:
 
 
 def append_jdbc_missing_days(df: DataFrame, url: str, table: str, day_col: str,
-                             properties: dict[str, str] | None = None) -> DataFrame:
-    """Append to a JDBC table only the days it does not hold yet."""
+                             properties: dict[str, str] | None = None,
+                             create: bool = False) -> DataFrame:
+    """Append to a JDBC table only the days it does not hold yet. ``create`` is for the first run,
+    when there is no table; otherwise a table that can't be read is an error."""
     spark = df.sparkSession
     props = properties or {}
-    try:
+    new = df
+    if not create:
         existing = spark.read.jdbc(url, table, properties=props).select(day_col)
         new = df.join(existing, day_col, "left_anti")
-    except Exception:  # the table does not exist yet: every day is new
-        new = df
     new.write.jdbc(url, table, mode="append", properties=props)
     return new
