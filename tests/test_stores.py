@@ -74,3 +74,18 @@ def test_scale_conf_sizes_partitions():
     assert scale_conf(10)["spark.sql.shuffle.partitions"] == "8"
     assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "819200"
     assert scale_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "8192"
+
+
+def test_jobs_continue_their_store(spark, small):
+    from tonecast.plans import daily_jobs
+    from tonecast.session import run_folder
+
+    root = run_folder(spark, "lasting")
+    for job in (daily_jobs.article_index_load, daily_jobs.land_missing_days,
+                daily_jobs.daily_digest_job):
+        job(spark, small, root=root).collect()
+    stored = spark.read.parquet(f"{root}/article_index").count()
+    assert stored > 0
+    assert daily_jobs.article_index_load(spark, small, root=root).count() == 0
+    assert daily_jobs.land_missing_days(spark, small, root=root).count() == 0
+    assert spark.read.parquet(f"{root}/article_index").count() == stored

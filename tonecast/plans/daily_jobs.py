@@ -81,37 +81,45 @@ def record_digest(t: Tables, digest_df: DataFrame, path: str) -> DataFrame:
     return stores.append_missing_days(rows, path, "news_date", known_days=known)
 
 
+def store_folder(spark: SparkSession, root: str | None, name: str) -> str:
+    """Where a job keeps its store: under ``root``, which a later run continues, or in a new folder
+    for this run alone."""
+    return f"{root.rstrip('/')}/{name}" if root else run_folder(spark, name)
+
+
 # jobs -----------------------------------------------------------------------------------------
 
-def daily_word_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def daily_word_ranking(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rank every day's non-stop words and store the ranking by day."""
     t = Tables(spark, folder)
-    return store_word_ranking(t, run_folder(spark, "word_ranking"))
+    return store_word_ranking(t, store_folder(spark, root, "word_ranking"))
 
 
-def topic_article_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def topic_article_scoring(spark: SparkSession, folder: str,
+                          root: str | None = None) -> DataFrame:
     """Score each day's long topic articles and store them by day."""
     t = Tables(spark, folder)
-    return store_scored_articles(t, run_folder(spark, "scored_articles"))
+    return store_scored_articles(t, store_folder(spark, root, "scored_articles"))
 
 
-def ranking_with_average(spark: SparkSession, folder: str) -> DataFrame:
+def ranking_with_average(spark: SparkSession, folder: str,
+                         root: str | None = None) -> DataFrame:
     """Store the word ranking with the day's topic-article average on every row."""
     t = Tables(spark, folder)
-    return store_ranking_with_average(t, run_folder(spark, "ranking_with_average"))
+    return store_ranking_with_average(t, store_folder(spark, root, "ranking_with_average"))
 
 
-def article_index_load(spark: SparkSession, folder: str) -> DataFrame:
+def article_index_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store scored topic articles in the article index, first write wins; returns new records."""
     t = Tables(spark, folder)
-    return load_article_index(t, run_folder(spark, "article_index"))
+    return load_article_index(t, store_folder(spark, root, "article_index"))
 
 
-def land_missing_days(spark: SparkSession, folder: str) -> DataFrame:
+def land_missing_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the stored responses of every requested day not landed yet; returns the rows
     landed by this run."""
     t = Tables(spark, folder)
-    path = run_folder(spark, "landed_articles")
+    path = store_folder(spark, root, "landed_articles")
     new = land_pages(t, path)
     return landing.landing_report(new)
 
@@ -127,16 +135,16 @@ def land_pages(t: Tables, path: str) -> DataFrame:
     new = landing.pages_to_land(t.table("news_pages"), known)
     batch = run_folder(spark, "landing_batch").rsplit("/", 1)[1]
     target = f"{path}/batch={batch}"
-    new.write.mode("overwrite").partitionBy("landed_date").parquet(target)
+    new.hint("rebalance", "landed_date").write.mode("overwrite").partitionBy("landed_date").parquet(target)
     # An empty batch writes no day folders, so the stored schema is given, not inferred.
     return spark.read.schema(new.schema).parquet(target)
 
 
-def daily_digest_job(spark: SparkSession, folder: str) -> DataFrame:
+def daily_digest_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The digest of every day with a scored topic article. New days are appended to the
     digest table and get one outbox message each; nothing is sent."""
     t = Tables(spark, folder)
-    root = run_folder(spark, "digest")
+    root = store_folder(spark, root, "digest")
     # The digest is computed once and stored; recording, rendering and the result read it.
     d = stores.append_log(digest(t), f"{root}/digest")
     new_rows = record_digest(t, d, f"{root}/daily_news")

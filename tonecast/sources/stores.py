@@ -28,7 +28,9 @@ def overwrite_days(df: DataFrame, path: str, day_col: str = "date",
     """Write ``df`` filed by ``day_col`` (Parquet, or JSON lines with ``fmt='json'``),
     replacing only the days present in ``df``; other days stay as they are. Returns the stored
     table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows are gathered by day before the write, and a large day is split over several tasks.
+    (df.hint("rebalance", day_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).format(fmt).save(path))
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
