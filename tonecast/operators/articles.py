@@ -17,7 +17,7 @@ def current_articles(landed: DataFrame) -> DataFrame:
     copies included) and ``first_landed``.
 
     A keyed ``max_by`` aggregate: repeated landings of an id collapse map-side before the
-    shuffle on ``id``, and no sort of the whole table is needed."""
+    shuffle on ``id``, in which Spark sorts each task's rows by id."""
     rest = [c for c in landed.columns if c != "id"]
     order = F.struct(F.col("landed_date"), F.col("fields.bodyText"))
     return (landed.groupBy("id")

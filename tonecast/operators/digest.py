@@ -18,7 +18,7 @@ def _extreme(order: F.Column) -> F.Column:
 def extremes(scored: DataFrame) -> DataFrame:
     """Per day and topic: topic article count (null scores included) and the most negative and
     most positive scored article, ties to the smallest ``news_id``. Days without a score have
-    null extremes. One keyed aggregate; no sort of the articles."""
+    null extremes. One aggregate keyed by day."""
     return (scored.groupBy("date", "daily_top_word")
             .agg(F.count(F.lit(1)).alias("article_count"),
                  _extreme(F.struct("sentiment", "news_id")).alias("neg"),

@@ -187,7 +187,7 @@ def missing_article_days(spark: SparkSession, folder: str, start: str = "2024-02
 
 def pattern_polarity_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Articles, raw posts and distinct live posts scored by both the plain lexicon mean and
-    the pattern analyser (intensifiers, negation, exclamation)."""
+    the pattern analyser (intensifiers, negation)."""
     t = Tables(spark, folder)
     articles = t.articles.select(F.lit("article").alias("medium"),
                                  F.col("news_id").alias("item_id"),
