@@ -1,7 +1,5 @@
 import pytest
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
-
 
 import post_reference as ref
 from helpers import lexicon
@@ -59,26 +57,13 @@ def test_negation_aware_scores_match_python(spark, medium):
     assert got == want
 
 
-def test_join_fallback_scores_like_the_constant(spark, medium):
-    from tonecast.functions.text import word_tokens
-    from tonecast.plans.context import Tables
-
-    t = Tables(spark, medium)
-    arts = t.articles.select("news_id", word_tokens("body_text").alias("tokens"))
-    # Ids may repeat, with the same text or another.
-    arts = arts.unionByName(arts.limit(50)).unionByName(
-        arts.limit(50).withColumn("tokens", word_tokens(F.lit("good bad good"))))
-    by_map = polarity.add_scores(arts, "tokens", polarity.load_lexicon(t.lexicon))
-    by_join = polarity.score_by_join(arts, "tokens", t.lexicon)
-
-    def rows(df):
-        return sorted((r.news_id, r.hits, None if r.sentiment is None else round(r.sentiment, 12))
-                      for r in df.select("news_id", "hits", "sentiment").collect())
-
-    assert rows(by_map) == rows(by_join)
-
-
-def test_lexicon_above_bound_is_not_loaded(spark):
-    lex = lexicon(spark, {"a": 1, "b": 2, "c": 3})
-    assert polarity.load_lexicon(lex, max_entries=2) is None
-    assert len(polarity.load_lexicon(lex, max_entries=3)) == 3
+def test_rows_without_a_key_are_scored_by_their_text(spark):
+    """Repeated ids with the same text or another, null and empty texts."""
+    rows = [(1, "good bad good"), (1, "good bad good"), (1, "bad"), (None, "good"), (2, None),
+            (2, None), (3, ""), (4, "Good, GOOD!")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    scored = polarity.with_scores(df, "text", lexicon(spark, {"good": 500, "bad": -800}))
+    want = {"good bad good": (3, 200 / 3000), "bad": (1, -0.8), "good": (1, 0.5),
+            None: (None, None), "": (0, 0.0), "Good, GOOD!": (2, 0.5)}
+    got = [tuple(r) for r in scored.select("id", "text", "hits", "sentiment").collect()]
+    assert sorted(got, key=str) == sorted([(i, t, *want[t]) for i, t in rows], key=str)

@@ -8,8 +8,7 @@ of rule-based analysers for English (De Smedt and Daelemans, "Pattern for Python
   ``not very good``);
 * each value is kept within [-1, 1].
 
-The score is the mean of the adjusted hit values; no hit scores 0.0 and null text null. Like
-the plain score it is a per-row expression over the shipped lexicon map.
+The score is the mean of the adjusted hit values; no hit scores 0.0 and null text null.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonecast.functions import polarity
-from tonecast.functions.text import word_tokens
 
 # Adverbs that scale the next lexicon hit, with their factor.
 INTENSIFIERS = {
@@ -29,41 +27,24 @@ INTENSIFIERS = {
 }
 
 
-def _map(d: dict[str, float]) -> Column:
-    return F.map_from_arrays(F.lit(list(d.keys())).cast("array<string>"),
-                             F.lit(list(d.values())).cast("array<double>"))
-
-
-def pattern_score(tokens: Column, lexicon: polarity.LexiconMap) -> Column:
-    boost = _map(INTENSIFIERS)
-    neg = F.lit(polarity.NEGATORS).cast("array<string>")
-
-    def is_neg(c: Column) -> Column:
-        return F.coalesce(F.array_contains(neg, c), F.lit(False))
-
-    def value(t: Column, i: Column) -> Column:
-        p = lexicon.lookup(t) / F.lit(1000.0)
-        prev = F.get(tokens, i - 1)
-        prev2 = F.get(tokens, i - 2)
-        factor = F.coalesce(F.try_element_at(boost, prev), F.lit(1.0))
-        negated = is_neg(prev) | (F.try_element_at(boost, prev).isNotNull() & is_neg(prev2))
-        v = p * factor * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0))
-        # least/greatest skip nulls, so only real hits are clamped.
-        return F.when(p.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)))
-
-    vals = F.filter(F.transform(tokens, value), lambda v: v.isNotNull())
-    total = F.aggregate(vals, F.lit(0.0), lambda a, v: a + v)
-    n = F.size(vals)
-    return (F.when(tokens.isNull(), F.lit(None).cast("double"))
-            .when(n == 0, F.lit(0.0)).otherwise(total / n))
+def adjusted_value() -> Column:
+    """A hit's polarity scaled by the words before it, in hundred-thousandths. Factors have one
+    decimal place, so the value is an exact integer and sums don't depend on their order."""
+    tenths = F.create_map(*[F.lit(x) for word, factor in INTENSIFIERS.items()
+                            for x in (word, round(10 * factor))])
+    factor = F.try_element_at(tenths, F.col("previous"))
+    negated = polarity.is_negator("previous") | (
+        factor.isNotNull() & polarity.is_negator("before_previous"))
+    value = (F.col("polarity_milli") * F.coalesce(factor, F.lit(10))
+             * F.when(negated, -5).otherwise(10))
+    return F.greatest(F.lit(-100_000), F.least(F.lit(100_000), value))
 
 
 def score_frame(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Add ``hits``, the plain ``sentiment`` and ``pattern_sentiment`` of ``text_col``."""
-    lex = polarity.load_lexicon(lexicon)
-    if lex is None:
-        raise ValueError("lexicon too large to ship as a map")
-    with_tokens = df.withColumn("_tokens", word_tokens(text_col))
-    scored = polarity.add_scores(with_tokens, "_tokens", lex)
-    return (scored.withColumn("pattern_sentiment", pattern_score(F.col("_tokens"), lex))
-            .drop("_tokens", text_col))
+    sums = {"hits": F.count(F.lit(1)), "_total": F.sum("polarity_milli"),
+            "_adjusted": F.sum(adjusted_value())}
+    return (polarity.with_hit_sums(df, text_col, lexicon, sums, neighbours=True)
+            .withColumn("sentiment", polarity.mean_score("_total", "hits"))
+            .withColumn("pattern_sentiment", polarity.mean_score("_adjusted", "hits", 100_000.0))
+            .drop("_total", "_adjusted", text_col))

@@ -5,156 +5,91 @@ A lexicon is a table ``(word, polarity_milli)`` with unique words and integer po
 the lexicon, repeats included; no hit scores 0.0 and null text scores null. Integer sums make the
 score independent of row order and of how the input is split.
 
-A lexicon is a bounded dictionary, so it is shipped to every task as one constant and scoring is
-a per-row expression: no shuffle, and the same expression for batch tables and streams. Spark's
-map lookup scans the keys, so the constant is a hash table built from built-ins: an array of
-small maps indexed by ``pmod(xxhash64(word), buckets)``. A lookup costs one hash, one array
-index and a scan of about two keys. The number of entries is checked before the constant is
-built; a lexicon above the bound is scored with a join on the exploded tokens instead.
+Texts are scored by a join: their tokens, with only the row's key beside them, meet the lexicon and
+are summed by key. Spark chooses the join by the lexicon's measured size, so a lexicon of any size
+gives the same scores. Where no column identifies a row, the text itself is the key, since a score
+depends on nothing else. Streams score each micro-batch this way.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon shipped as a constant with each task.
-MAX_MAP_ENTRIES = 250_000
+from tonecast.functions.text import word_tokens
 
 # Words that flip the polarity of the lexicon hit that follows them.
 NEGATORS = ["not", "never", "no", "dont", "doesnt", "didnt", "isnt", "wasnt", "wont", "cant",
             "cannot"]
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return (F.pmod(F.xxhash64(word), F.lit(buckets)) + 1).cast("int")
-
-
-@dataclass(frozen=True)
-class LexiconMap:
-    """A lexicon held as a hashed constant: ``buckets`` maps ``word -> polarity_milli``."""
-
-    buckets: tuple[tuple[tuple[str, ...], tuple[int, ...]], ...]
-
-    @cached_property
-    def table(self) -> Column:
-        # One JSON constant that the optimizer folds into a single array<map> literal.
-        text = json.dumps([dict(zip(ws, vs)) for ws, vs in self.buckets], ensure_ascii=False)
-        return F.from_json(F.lit(text), "array<map<string,int>>")
-
-    def lookup(self, word: Column) -> Column:
-        """``polarity_milli`` of ``word``, or null when the word is not in the lexicon."""
-        return F.try_element_at(F.element_at(self.table, _bucket(word, len(self.buckets))),
-                                word)
-
-    def __len__(self) -> int:
-        return sum(len(ws) for ws, _ in self.buckets)
-
-
-def load_lexicon(lexicon: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> LexiconMap | None:
-    """Read a lexicon into a hashed constant, or return None when it holds more than
-    ``max_entries`` entries. Null words and polarities are ignored."""
-    rows = (lexicon.where(F.col("word").isNotNull() & F.col("polarity_milli").isNotNull())
-            .select("word", "polarity_milli", F.xxhash64("word").alias("h"))
-            .limit(max_entries + 1).collect())
-    if len(rows) > max_entries:
-        return None
-    n = max(1, len(rows) // 2)
-    words: list[list[str]] = [[] for _ in range(n)]
-    values: list[list[int]] = [[] for _ in range(n)]
-    for word, milli, h in rows:
-        words[h % n].append(word)
-        values[h % n].append(int(milli))
-    return LexiconMap(tuple((tuple(w), tuple(v)) for w, v in zip(words, values)))
-
-
-def hit_values(tokens: Column, lexicon: LexiconMap) -> Column:
-    """Polarities of the tokens found in the lexicon, in text order; null for null tokens."""
-    return F.filter(F.transform(tokens, lexicon.lookup), lambda v: v.isNotNull())
-
-
-def score_from_hits(values: Column) -> tuple[Column, Column, Column]:
-    """``(hits, total, sentiment)`` from an array of hit polarities (null for null text)."""
-    hits = F.size(values).cast("long")
-    total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v)
-    sentiment = (F.when(values.isNull(), F.lit(None).cast("double"))
-                 .when(hits == 0, F.lit(0.0))
-                 .otherwise(total / (F.lit(1000.0) * hits)))
-    return F.when(values.isNotNull(), hits), total, sentiment
+def lexicon_hits(texts: DataFrame, key: list[str], text_col: str, lexicon: DataFrame,
+                 neighbours: bool = False) -> DataFrame:
+    """One row per token found in the lexicon: the ``key`` columns, ``word``, ``polarity_milli``
+    and, with ``neighbours``, the two tokens before it, ``previous`` and ``before_previous``."""
+    tokens = texts.select(*key, word_tokens(text_col).alias("_tokens"))
+    if neighbours:
+        placed = F.transform("_tokens", lambda word, i: F.struct(
+            word.alias("word"), F.get("_tokens", i - 1).alias("previous"),
+            F.get("_tokens", i - 2).alias("before_previous")))
+        words = tokens.select(*key, F.explode_outer(placed).alias("_w")).select(*key, "_w.*")
+    else:
+        words = tokens.select(*key, F.explode_outer("_tokens").alias("word"))
+    return words.join(lexicon.where(F.col("polarity_milli").isNotNull())
+                      .select("word", "polarity_milli"), "word")
+
+
+def with_hit_sums(df: DataFrame, text_col: str, lexicon: DataFrame, sums: dict[str, Column],
+                  key: str | None = None, neighbours: bool = False) -> DataFrame:
+    """Add ``sums``, integer aggregates over the lexicon hits of ``text_col``: 0 without a hit, null
+    for null text. ``key`` names a column that identifies a row; without it rows may repeat, and
+    each distinct text is summed once."""
+    row = key or "_text"
+    if key:
+        keyed = texts = df
+    else:
+        keyed = df.withColumn(row, F.sha2(text_col, 256))
+        texts = keyed.groupBy(row).agg(F.first(text_col).alias(text_col))
+    # The key comes out of the aggregate, or the join's null check on it would be pushed down to the
+    # source and Spark would no longer see that both branches share their first shuffle.
+    found = (lexicon_hits(texts.withColumnRenamed(row, "_row"), ["_row"], text_col, lexicon,
+                          neighbours)
+             .groupBy("_row").agg(F.max("_row").alias(row),
+                                  *[total.alias(name) for name, total in sums.items()])
+             .drop("_row"))
+    filled = {name: F.when(F.col(text_col).isNotNull(), F.coalesce(name, F.lit(0))).cast("long")
+              for name in sums}
+    joined = keyed.join(found, row, "left").withColumns(filled)
+    return joined if key else joined.drop(row)
+
+
+def mean_score(total: str, hits: str, unit: float = 1000.0) -> Column:
+    """``total`` in ``unit`` parts over ``hits``; 0.0 without a hit, null for null text."""
+    return (F.when(F.col(hits) == 0, F.lit(0.0))
+            .otherwise(F.col(total) / (F.lit(unit) * F.col(hits))))
+
+
+def with_scores(df: DataFrame, text_col: str, lexicon: DataFrame, key: str | None = None,
+                hits_col: str = "hits", sentiment_col: str = "sentiment",
+                total_col: str | None = None) -> DataFrame:
+    """Add the hit count and score of ``text_col`` (and optionally the integer total)."""
+    total = total_col or "_total"
+    sums = {hits_col: F.count(F.lit(1)), total: F.sum("polarity_milli")}
+    scored = with_hit_sums(df, text_col, lexicon, sums, key).withColumn(
+        sentiment_col, mean_score(total, hits_col))
+    return scored if total_col else scored.drop(total)
 
 
-def add_scores(df: DataFrame, tokens_col: str, lexicon: LexiconMap, hits_col: str = "hits",
-               sentiment_col: str = "sentiment", total_col: str | None = None) -> DataFrame:
-    """Add hit count, score (and optionally the integer total) of an existing tokens column.
-    The hit array is materialised once and shared by the three results."""
-    with_values = df.withColumn("_hit_values", hit_values(F.col(tokens_col), lexicon))
-    hits, total, sentiment = score_from_hits(F.col("_hit_values"))
-    out = with_values.withColumn(hits_col, hits).withColumn(sentiment_col, sentiment)
-    if total_col:
-        out = out.withColumn(total_col, total)
-    return out.drop("_hit_values")
+def is_negator(word: str) -> Column:
+    return F.coalesce(F.col(word).isin(NEGATORS), F.lit(False))
 
 
-def negation_aware(df: DataFrame, tokens_col: str, lexicon: LexiconMap,
-                   negators: list[str] | None = None) -> DataFrame:
+def negation_aware(df: DataFrame, text_col: str, lexicon: DataFrame,
+                   key: str | None = None) -> DataFrame:
     """Add ``hits``, ``negated_hits`` and ``sentiment`` where a hit right after a negator
     counts -0.5 times its polarity. Halves are summed as integers (value * 2) to stay exact."""
-    neg = F.lit(list(negators or NEGATORS)).cast("array<string>")
-    tokens = F.col(tokens_col)
-    pairs = F.transform(
-        tokens,
-        lambda t, i: F.struct(
-            lexicon.lookup(t).alias("p"),
-            F.coalesce(F.array_contains(neg, F.get(tokens, i - 1)), F.lit(False)).alias("n")))
-    hits = df.withColumn("_hits", F.filter(pairs, lambda x: x["p"].isNotNull()))
-    n_hits = F.size("_hits").cast("long")
-    n_neg = F.size(F.filter("_hits", lambda x: x["n"])).cast("long")
-    doubled = F.aggregate("_hits", F.lit(0).cast("long"),
-                          lambda acc, x: acc + F.when(x["n"], -x["p"]).otherwise(x["p"] * 2))
-    sentiment = (F.when(n_hits == 0, F.lit(0.0))
-                 .otherwise(doubled / (F.lit(2000.0) * n_hits)))
-    present = tokens.isNotNull()
-    return (hits.withColumn("hits", F.when(present, n_hits))
-            .withColumn("negated_hits", F.when(present, n_neg))
-            .withColumn("sentiment", F.when(present, sentiment))
-            .drop("_hits"))
-
-
-def score_by_join(df: DataFrame, tokens_col: str, lexicon: DataFrame,
-                  prefix: str = "") -> DataFrame:
-    """Score a table against a lexicon too large for a constant. A score depends on the tokens
-    alone, so they are the key, by their digest, and rows may repeat an id: each distinct text is
-    exploded once, its words are counted before the join (Spark sizes the join from statistics and
-    splits a hot word's partition), and the sums are joined back."""
-    keyed = df.withColumn("_text", F.sha2(F.array_join(tokens_col, " "), 256))
-    texts = keyed.groupBy("_text").agg(F.first(tokens_col).alias("_tokens"))
-    per_word = (texts.select("_text", F.explode("_tokens").alias("word"))
-                .groupBy("_text", "word").agg(F.count(F.lit(1)).alias("_n")))
-    per_text = (per_word.join(lexicon.select("word", "polarity_milli"), "word")
-                .groupBy("_text")
-                .agg(F.sum("_n").alias("_hits"),
-                     F.sum(F.col("_n") * F.col("polarity_milli")).alias("_total")))
-    joined = keyed.join(per_text, "_text", "left").drop("_text")
-    hits = F.when(F.col(tokens_col).isNotNull(), F.coalesce("_hits", F.lit(0)))
-    sentiment = (F.when(F.col(tokens_col).isNull(), F.lit(None).cast("double"))
-                 .when(F.coalesce("_hits", F.lit(0)) == 0, F.lit(0.0))
-                 .otherwise(F.col("_total") / (F.lit(1000.0) * F.col("_hits"))))
-    return (joined.withColumn(f"{prefix}hits", hits.cast("long"))
-            .withColumn(f"{prefix}sentiment", sentiment).drop("_hits", "_total"))
-
-
-def with_scores(df: DataFrame, tokens_col: str, lexicon: DataFrame,
-                hits_col: str = "hits", sentiment_col: str = "sentiment",
-                loaded: LexiconMap | None = None) -> DataFrame:
-    """Add ``hits`` and ``sentiment`` for ``tokens_col``: by constant lookup when the lexicon
-    is within bounds (``loaded`` passes one read before), else by join."""
-    lex = loaded if loaded is not None else load_lexicon(lexicon)
-    if lex is not None:
-        return add_scores(df, tokens_col, lex, hits_col, sentiment_col)
-    scored = score_by_join(df, tokens_col, lexicon, prefix="_s_")
-    return (scored.withColumnRenamed("_s_hits", hits_col)
-            .withColumnRenamed("_s_sentiment", sentiment_col))
+    negated, value = is_negator("previous"), F.col("polarity_milli")
+    sums = {"hits": F.count(F.lit(1)), "negated_hits": F.count_if(negated),
+            "_doubled": F.sum(F.when(negated, -value).otherwise(value * 2))}
+    return (with_hit_sums(df, text_col, lexicon, sums, key, neighbours=True)
+            .withColumn("sentiment", mean_score("_doubled", "hits", 2000.0)).drop("_doubled"))

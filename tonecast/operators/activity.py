@@ -113,12 +113,8 @@ def sentiment_histogram(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per day: posts in bins of width 0.2 from -1. The bin is computed exactly from the
     integer sum and hit count: floor(5 * (score + 1)) = (total + 1000 hits) div (200 hits),
     with a score of 1.0 in bin 9."""
-    lex = polarity.load_lexicon(lexicon)
-    if lex is None:
-        raise ValueError("lexicon too large to ship as a map")
-    kept = (posts.where(F.col("date").isNotNull() & F.col("text").isNotNull())
-            .withColumn("_tokens", word_tokens("text")))
-    scored = polarity.add_scores(kept, "_tokens", lex, "_hits", "_score", total_col="_total")
+    kept = posts.where(F.col("date").isNotNull() & F.col("text").isNotNull())
+    scored = polarity.with_scores(kept, "text", lexicon, "tweet_id", "_hits", "_score", "_total")
     hits, total = F.col("_hits"), F.col("_total")
     raw_bin = F.when(hits == 0, F.lit(5)).otherwise(
         ((total + F.lit(1000) * hits) / (F.lit(200) * hits)).cast("long"))

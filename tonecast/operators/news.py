@@ -37,20 +37,18 @@ def topic_articles(articles: DataFrame, topics: DataFrame, match: str = "substri
     return tagged.where(cond)
 
 
-def score_articles(articles: DataFrame, lexicon: DataFrame,
-                   loaded: polarity.LexiconMap | None = None) -> DataFrame:
+def score_articles(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``tokens``, ``hits`` and ``sentiment`` computed from the body (not the headline)."""
     return polarity.with_scores(articles.withColumn("tokens", word_tokens("body_text")),
-                                "tokens", lexicon, loaded=loaded)
+                                "body_text", lexicon, "news_id")
 
 
 def scored_topic_articles(articles: DataFrame, topics: DataFrame, lexicon: DataFrame,
-                          match: str = "substring",
-                          loaded: polarity.LexiconMap | None = None) -> DataFrame:
+                          match: str = "substring") -> DataFrame:
     """Topic articles with ``body_text_lower_words`` and their polarity."""
     chosen = topic_articles(articles, topics, match=match)
     return score_articles(chosen.withColumn("body_text_lower_words", F.lower("body_text")),
-                          lexicon, loaded)
+                          lexicon)
 
 
 def daily_average(scored: DataFrame) -> DataFrame:
@@ -80,16 +78,7 @@ def ranking_with_average(ranking: DataFrame, scored: DataFrame) -> DataFrame:
 def lexicon_word_contributions(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per day and lexicon word found in the day's topic articles: hits, the polarity they add
     and the number of articles holding the word."""
-    lex = polarity.load_lexicon(lexicon)
-    if lex is not None:
-        found = F.filter(F.transform("tokens", lambda t: F.struct(
-            t.alias("word"), lex.lookup(t).alias("polarity_milli"))),
-            lambda x: x["polarity_milli"].isNotNull())
-        hits = scored.select("date", "news_id", F.explode(found).alias("_h")).select(
-            "date", "news_id", "_h.word", "_h.polarity_milli")
-    else:
-        hits = (scored.select("date", "news_id", F.explode("tokens").alias("word"))
-                .join(lexicon.select("word", "polarity_milli"), "word"))
+    hits = polarity.lexicon_hits(scored, ["date", "news_id"], "body_text", lexicon)
     per_article = hits.groupBy("date", "word", "news_id").agg(
         F.count(F.lit(1)).alias("n"), F.first("polarity_milli").alias("p"))
     return (per_article.groupBy("date", "word")
@@ -100,14 +89,11 @@ def lexicon_word_contributions(scored: DataFrame, lexicon: DataFrame) -> DataFra
                     "articles"))
 
 
-def headline_vs_body(scored: DataFrame, lexicon: DataFrame,
-                     loaded: polarity.LexiconMap | None = None) -> DataFrame:
+def headline_vs_body(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per day: mean polarity of topic-article headlines beside that of their bodies, and how
     many headlines run more extreme (larger absolute score) than their body."""
-    with_head = polarity.with_scores(scored.withColumn("_head", word_tokens("headline")),
-                                     "_head", lexicon,
-                                     hits_col="_head_hits", sentiment_col="headline_sentiment",
-                                     loaded=loaded)
+    with_head = polarity.with_scores(scored, "headline", lexicon, "news_id",
+                                     hits_col="_head_hits", sentiment_col="headline_sentiment")
     sharper = F.abs(F.col("headline_sentiment")) > F.abs(F.col("sentiment"))
     return (with_head.groupBy("date", "daily_top_word")
             .agg(F.count(F.lit(1)).alias("articles"),

@@ -63,28 +63,24 @@ def first_delivery(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
 
 
 def with_post_scores(posts: DataFrame, lexicon: DataFrame,
-                     loaded: polarity.LexiconMap | None = None) -> DataFrame:
-    """Add ``tokens``, ``hits`` and ``sentiment`` of the post text."""
-    return polarity.with_scores(posts.withColumn("tokens", word_tokens("text")), "tokens",
-                                lexicon, loaded=loaded)
+                     key: str | None = None) -> DataFrame:
+    """Add ``tokens``, ``hits`` and ``sentiment`` of the post text. ``key`` is a column without
+    repeated values, where there is one."""
+    return polarity.with_scores(posts.withColumn("tokens", word_tokens("text")), "text",
+                                lexicon, key)
 
 
 def enrich(decoded: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The consumer enrichment: ``wordCount`` (pieces between single spaces) and
-    ``sentiment``. Per-row expressions only, so a stream stays stateless."""
-    lex = polarity.load_lexicon(lexicon)
-    if lex is None:
-        raise ValueError("the stream enrichment needs a lexicon small enough to ship as a map")
-    with_tokens = (decoded.withColumn("wordCount", space_piece_count("text"))
-                   .withColumn("_tokens", word_tokens("text")))
-    return polarity.add_scores(with_tokens, "_tokens", lex, "_hits", "sentiment").drop(
-        "_tokens", "_hits")
+    """The consumer enrichment: ``wordCount`` (pieces between single spaces) and ``sentiment``.
+    Records may repeat. Streams apply it to each micro-batch."""
+    counted = decoded.withColumn("wordCount", space_piece_count("text"))
+    return polarity.with_scores(counted, "text", lexicon, hits_col="_hits").drop("_hits")
 
 
 def scored_distinct_posts(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct live posts with their score; the input of every daily post series."""
     posts = first_delivery(decode_messages(live_messages(messages)))
-    return with_post_scores(posts, lexicon)
+    return with_post_scores(posts, lexicon, "tweet_id")
 
 
 def flatten_raw_posts(raw_posts: DataFrame) -> DataFrame:

@@ -60,12 +60,6 @@ class Tables:
     def lexicon(self) -> DataFrame:
         return self.table("lexicon")
 
-    @cached_property
-    def lexicon_map(self):
-        """The lexicon read once per job as a shipped constant (None above the size bound)."""
-        from tonecast.functions.polarity import load_lexicon
-        return load_lexicon(self.lexicon)
-
     @cached_property
     def topic_counts(self) -> DataFrame:
         return news_ops.topic_counts(self.dated_articles, self.stop_words)
@@ -76,8 +70,7 @@ class Tables:
 
     @cached_property
     def scored_topic_articles(self) -> DataFrame:
-        return news_ops.scored_topic_articles(self.dated_articles, self.topics, self.lexicon,
-                                              loaded=self.lexicon_map)
+        return news_ops.scored_topic_articles(self.dated_articles, self.topics, self.lexicon)
 
     @cached_property
     def news_series(self) -> DataFrame:
@@ -103,8 +96,7 @@ class Tables:
     def scored_posts(self) -> DataFrame:
         if self._post_records is not None:
             return self._post_records.withColumn("tokens", word_tokens("text"))
-        return post_ops.with_post_scores(self.distinct_posts, self.lexicon,
-                                         loaded=self.lexicon_map)
+        return post_ops.with_post_scores(self.distinct_posts, self.lexicon, "tweet_id")
 
     @cached_property
     def post_series(self) -> DataFrame:

@@ -204,8 +204,7 @@ def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
               .select("date", F.col("word").alias("daily_top_word"), "count"))
 
     def score() -> DataFrame:
-        scored = news_ops.scored_topic_articles(t.dated_articles, topics, t.lexicon,
-                                                loaded=t.lexicon_map)
+        scored = news_ops.scored_topic_articles(t.dated_articles, topics, t.lexicon)
         stored = stores.overwrite_days(scored.select(*SCORED_ARTICLE_COLUMNS),
                                        f"{root}/scored_articles")
         return stored.select(*SCORED_ARTICLE_COLUMNS)

@@ -105,11 +105,8 @@ def score_articles(spark: SparkSession, folder: str) -> DataFrame:
 def negation_aware_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Article polarity where a hit right after a negating word counts -0.5 times its value."""
     t = Tables(spark, folder)
-    lex = polarity.load_lexicon(t.lexicon)
-    if lex is None:
-        raise ValueError("lexicon too large to ship as a map")
-    tokens = t.articles.select("news_id", word_tokens("body_text").alias("tokens"))
-    return polarity.negation_aware(tokens, "tokens", lex).select(
+    bodies = t.articles.select("news_id", "body_text")
+    return polarity.negation_aware(bodies, "body_text", t.lexicon, "news_id").select(
         "news_id", "hits", "negated_hits", "sentiment")
 
 
@@ -142,7 +139,7 @@ def lexicon_word_contributions(spark: SparkSession, folder: str) -> DataFrame:
 def headline_vs_body_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether headlines of topic articles run more extreme than the articles themselves."""
     t = Tables(spark, folder)
-    return news_ops.headline_vs_body(t.scored_topic_articles, t.lexicon, t.lexicon_map)
+    return news_ops.headline_vs_body(t.scored_topic_articles, t.lexicon)
 
 
 def section_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,10 +35,10 @@ def post_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the hourly trend stream in complete mode; returns the final trend."""
+    """Run the hourly trend stream; returns the trend it keeps."""
     t, root, messages = _setup(spark, folder, "post_trend")
     consumers.post_trend_stream(messages, t.lexicon, f"{root}/trend", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/trend")
+    return consumers.post_trend(spark, f"{root}/trend")
 
 
 def post_trend_stream_watermarked(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def post_trend_stream_watermarked(spark: SparkSession, folder: str) -> DataFrame
     t, root, messages = _setup(spark, folder, "post_trend_watermarked")
     consumers.post_trend_stream_watermarked(messages, t.lexicon, f"{root}/trend",
                                             f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/trend")
+    return spark.read.parquet(f"{root}/trend").drop("batch")
 
 
 def republish_scored_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def republish_scored_posts(spark: SparkSession, folder: str) -> DataFrame:
     t, root, messages = _setup(spark, folder, "scored_posts_topic")
     consumers.republish_scored_posts(messages, t.lexicon, "parquet",
                                      {"path": f"{root}/topic"}, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/topic")
+    return spark.read.parquet(f"{root}/topic").drop("batch")
 
 
 def live_topic_post_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +63,12 @@ def live_topic_post_counts(spark: SparkSession, folder: str) -> DataFrame:
     # The topics are stored first, or every micro-batch would rank all articles again.
     t.topics.write.parquet(f"{root}/topics")
     topics = spark.read.schema(t.topics.schema).parquet(f"{root}/topics")
-    consumers.live_topic_post_counts(messages, t.lexicon, topics, f"{root}/counts",
-                                     f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts")
+    consumers.live_topic_post_counts(messages, topics, f"{root}/counts", f"{root}/checkpoint")
+    return consumers.topic_post_counts(spark, f"{root}/counts")
 
 
 def author_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on authors with 20 or more posts in a ten-minute window; returns the alerts."""
     t, root, messages = _setup(spark, folder, "author_bursts")
-    consumers.author_burst_alerts(messages, t.lexicon, f"{root}/alerts", f"{root}/checkpoint")
-    alerts = consumers.latest_alerts(spark.read.parquet(f"{root}/alerts"))
-    return alerts.select("user_id", "window_start", "posts")
+    consumers.author_burst_alerts(messages, f"{root}/alerts", f"{root}/checkpoint")
+    return consumers.standing_alerts(spark, f"{root}/alerts")

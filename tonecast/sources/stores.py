@@ -35,14 +35,19 @@ def overwrite_days(df: DataFrame, path: str, day_col: str = "date",
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
-def append_log(df: DataFrame, path: str, batch_id: str | None = None) -> DataFrame:
-    """Append ``df`` to an append-only table as one batch folder and return that batch.
+def append_log(df: DataFrame, path: str, batch_id: str | None = None,
+               day_col: str | None = None) -> DataFrame:
+    """Append ``df`` to an append-only table as one batch folder, filed by ``day_col`` if given, and
+    return that batch.
 
     A batch id that was written before is replaced, so replaying a batch (for example a
     streaming epoch) never duplicates it."""
     batch = batch_id or uuid.uuid4().hex
     target = f"{path}/batch={batch}"
-    df.write.mode("overwrite").parquet(target)
+    if day_col:
+        df.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(target)
+    else:
+        df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
