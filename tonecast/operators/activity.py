@@ -181,3 +181,21 @@ def topic_share(posts: DataFrame, topics: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count(F.when(mentions, 1)).alias("topic_posts"))
             .withColumn("topic_share", F.col("topic_posts") / F.col("posts")))
+
+
+def topic_opinion(posts: DataFrame, topics: DataFrame, days: int = 7) -> DataFrame:
+    """Per topic day and each of the ``days`` days from it on: the posts that mention the day's
+    topic and their mean score. A topic of several days is followed from each."""
+    # A few rows per day of the calendar, so they are broadcast.
+    followed = (topics.select(F.col("date").alias("topic_date"), "daily_top_word",
+                              F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("days_after"))
+                .withColumn("date", F.date_add("topic_date", F.col("days_after"))))
+    mentions = (posts.withColumn("_tokens", word_tokens("text"))
+                .join(F.broadcast(followed), "date")
+                .where(F.array_contains("_tokens", F.col("daily_top_word")))
+                .groupBy("topic_date", "days_after")
+                .agg(F.count(F.lit(1)).alias("posts"),
+                     F.avg("sentiment").alias("average_sentiment")))
+    return followed.join(mentions, ["topic_date", "days_after"], "left").select(
+        "topic_date", "daily_top_word", "days_after",
+        F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "average_sentiment")

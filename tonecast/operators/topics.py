@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonecast.functions.text import word_tokens
+from tonecast.functions.text import iso_instant, utc_date, word_tokens
 from tonecast.operators.ordering import global_position
 
 
@@ -113,3 +113,46 @@ def topic_streaks(topics: DataFrame) -> DataFrame:
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                  F.count(F.lit(1)).cast("int").alias("days"))
             .drop("_island"))
+
+
+def topic_restatements(landed: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """How each day's topic changed as articles landed late or were revised: one row per day and
+    ``landed_date`` at which the topic became another one, with the one before.
+
+    A version of an article counts from its landing until the next version lands. Word counts are
+    summed from these comings and goings, so no landing day counts the articles again."""
+    body = F.col("fields.bodyText")
+    versions = (landed.groupBy("id", "landed_date")
+                .agg(F.max_by(F.struct("webPublicationDate", body.alias("body_text")),
+                              F.struct(body)).alias("_v"))
+                .withColumn("until", F.lead("landed_date").over(
+                    Window.partitionBy("id").orderBy("landed_date")))
+                .select(utc_date(iso_instant("_v.webPublicationDate")).alias("date"),
+                        "landed_date", "until", "_v.body_text")
+                .where(F.col("date").isNotNull()))
+    words = (versions.select("date", "landed_date", "until",
+                             F.explode_outer(word_tokens("body_text")).alias("word"))
+             .groupBy("date", "landed_date", "until", "word").agg(F.count("word").alias("n")))
+    moves = words.select("date", "word", F.explode(F.array(
+        F.struct(F.col("landed_date").alias("at"), F.col("n")),
+        F.struct(F.col("until").alias("at"), (-F.col("n")).alias("n")))).alias("_m")).select(
+        "date", "word", "_m.*").where(F.col("at").isNotNull())
+    steps = moves.groupBy("date", "word", "at").agg(F.sum("n").alias("n"))
+    over_time = Window.partitionBy("date", "word").orderBy("at")
+    counts = (steps.join(stop_word_set(stop_words), "word", "left_anti")
+              .where(F.col("word").isNotNull())
+              .withColumn("next", F.lead("at").over(over_time))
+              .withColumn("count", F.sum("n").over(over_time)).where(F.col("count") > 0))
+    # One row per day and landing day that touches it: bounded by the calendar, so broadcast.
+    changes = steps.select("date", F.col("at").alias("landed_date")).distinct()
+    best = (counts.join(F.broadcast(changes), "date")
+            .where((F.col("landed_date") >= F.col("at"))
+                   & (F.col("next").isNull() | (F.col("landed_date") < F.col("next"))))
+            .groupBy("date", "landed_date")
+            .agg(F.min(F.struct((-F.col("count")).alias("less"), "word")).alias("_top")))
+    known = changes.join(best, ["date", "landed_date"], "left").select(
+        "date", "landed_date", F.col("_top.word").alias("daily_top_word"),
+        (-F.col("_top.less")).alias("count"))
+    previous = F.lag("daily_top_word").over(Window.partitionBy("date").orderBy("landed_date"))
+    return known.withColumn("previous_top_word", previous).where(
+        ~F.col("daily_top_word").eqNullSafe(F.col("previous_top_word")))

@@ -5,9 +5,10 @@ logs append batches that a replay replaces."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tonecast import schemas
 from tonecast.operators import digest as digest_ops
@@ -124,15 +125,19 @@ def land_missing_days(spark: SparkSession, folder: str, root: str | None = None)
     return landing.landing_report(new)
 
 
-def land_pages(t: Tables, path: str) -> DataFrame:
+def land_pages(t: Tables, path: str, days: tuple[str, str] | None = None) -> DataFrame:
     """Append the articles of days not landed yet (in ``articles`` or the store at ``path``)
-    to the store, filed by ``landed_date``; returns the rows of this batch."""
+    to the store, filed by ``landed_date``; returns the rows of this batch. ``days`` limits the
+    landing to the days from the first to the last of the two."""
     spark = t.spark
     known = t.landed.select("landed_date")
     stored = stores.try_read(spark, path)
     if stored is not None:
         known = known.unionByName(stored.select("landed_date"))
-    new = landing.pages_to_land(t.table("news_pages"), known)
+    pages = t.table("news_pages")
+    if days:
+        pages = pages.where(F.col("query_date").cast("date").between(*days))
+    new = landing.pages_to_land(pages, known)
     batch = run_folder(spark, "landing_batch").rsplit("/", 1)[1]
     target = f"{path}/batch={batch}"
     new.hint("rebalance", "landed_date").write.mode("overwrite").partitionBy("landed_date").parquet(target)
@@ -170,18 +175,26 @@ def alert_log(spark: SparkSession, folder: str) -> DataFrame:
     return stores.append_log(alerts, run_folder(spark, "alert_log"))
 
 
-def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
-                   end: str = "2024-04-25", root: str | None = None) -> DataFrame:
-    """The whole daily pipeline for a date range, stage by stage, stopping at the first
-    failure: land missing days, rank words, score topic articles with the ranking average,
-    load the article index, record the digest. Returns one row per day of the range. The
-    stores live under ``root`` (a fresh run folder when not given); running again over the
-    same root lands nothing, stores nothing new and leaves every table as it was.
+@dataclass(frozen=True)
+class NewsRun:
+    """What the stages of a run over a range of days stored or added."""
+
+    landed_now: DataFrame   # articles landed by this run
+    landed: DataFrame       # all landed articles, earlier ones included
+    ranking: DataFrame      # the range's ranked words
+    topics: DataFrame       # the range's topics
+    scored: DataFrame       # the range's scored topic articles
+    indexed_now: DataFrame  # articles this run added to the index
+    digest_now: DataFrame   # digest days this run added
+
+
+def run_days(spark: SparkSession, folder: str, start: str, end: str, root: str) -> NewsRun:
+    """Land, rank, score, index and digest the days from ``start`` to ``end``, in this order,
+    stopping at the first failure. Other days in the stores under ``root`` stay as they are.
 
     Each stage reads the table the stage before it stored, so the lineage is cut at every
     stage: a lost executor re-runs at most the current stage, and no stage recomputes the
     work of an earlier one."""
-    root = root or run_folder(spark, "daily_news_run")
     base = Tables(spark, folder)
 
     def stage(name, fn):
@@ -190,40 +203,56 @@ def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
         except Exception as exc:
             raise RuntimeError(f"daily run stopped at stage {name!r}") from exc
 
-    landed_now = stage("land", lambda: land_pages(base, f"{root}/landed_articles"))
+    def in_range(df: DataFrame) -> DataFrame:
+        return df.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+    landed_now = stage("land", lambda: land_pages(base, f"{root}/landed_articles", (start, end)))
     # Later stages see the landed table plus every day this store has landed, in this run or
     # an earlier one over the same root.
     article_cols = [f.name for f in schemas.LANDED_ARTICLE.fields]
-    store_schema = StructType(landed_now.schema.fields)
-    landed_store = spark.read.schema(store_schema).parquet(f"{root}/landed_articles")
-    landed_all = base.landed.unionByName(landed_store.select(*article_cols))
-    t = Tables(spark, folder, landed=landed_all)
-
-    ranking = stage("rank", lambda: store_word_ranking(t, f"{root}/word_ranking"))
+    landed_store = spark.read.schema(landed_now.schema).parquet(f"{root}/landed_articles")
+    landed = base.landed.unionByName(landed_store.select(*article_cols))
+    t = Tables(spark, folder, landed=landed.where(F.col("id").isNotNull()))
+    # An article's day is that of its current version, so the range is cut after choosing it.
+    articles = in_range(t.articles)
+
+    def rank() -> DataFrame:
+        ranking = rank_words(news_ops.topic_counts(articles, t.stop_words))
+        return in_range(stores.overwrite_days(ranking.select("date", "word", "count", "rank"),
+                                              f"{root}/word_ranking"))
+
+    ranking = stage("rank", rank)
     topics = (ranking.where(F.col("rank") == 1)
               .select("date", F.col("word").alias("daily_top_word"), "count"))
 
     def score() -> DataFrame:
-        scored = news_ops.scored_topic_articles(t.dated_articles, topics, t.lexicon)
-        stored = stores.overwrite_days(scored.select(*SCORED_ARTICLE_COLUMNS),
-                                       f"{root}/scored_articles")
-        return stored.select(*SCORED_ARTICLE_COLUMNS)
+        scored = news_ops.scored_topic_articles(articles, topics, t.lexicon)
+        return in_range(stores.overwrite_days(scored.select(*SCORED_ARTICLE_COLUMNS),
+                                              f"{root}/scored_articles"))
 
     scored = stage("score", score)
     stage("rank_average", lambda: stores.overwrite_days(
         news_ops.ranking_with_average(ranking, scored), f"{root}/ranking_average"))
-    stage("index", lambda: stores.append_new_keys(
+    indexed_now = stage("index", lambda: stores.append_new_keys(
         scored.select(*INDEX_COLUMNS), f"{root}/article_index", "news_id",
         known_keys=t.table("index_docs").where(F.col("index_name") == "news_articles")
         .select("doc_id")))
-    stage("digest", lambda: stores.append_missing_days(
+    digest_now = stage("digest", lambda: stores.append_missing_days(
         digest_ops.digest_rows(digest_ops.daily_digest(scored)), f"{root}/daily_news",
         "news_date", known_days=t.table("daily_news").select("news_date")))
+    return NewsRun(landed_now, landed, ranking, topics, scored, indexed_now, digest_now)
 
+
+def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
+                   end: str = "2024-04-25", root: str | None = None) -> DataFrame:
+    """The whole daily pipeline for a date range (see ``run_days``). Returns one row per day of
+    the range. The stores live under ``root`` (a fresh run folder when not given); running again
+    over the same root lands nothing, stores nothing new and leaves every table as it was."""
+    done = run_days(spark, folder, start, end, root or run_folder(spark, "daily_news_run"))
     days = landing.calendar(spark, start, end)
-    landed_days = landed_all.select(F.col("landed_date").alias("date")).distinct().withColumn(
+    landed_days = done.landed.select(F.col("landed_date").alias("date")).distinct().withColumn(
         "landed", F.lit(True))
-    kpi = news_ops.news_kpi(topics, scored)
+    kpi = news_ops.news_kpi(done.topics, done.scored)
     return (days.join(landed_days, "date", "left").join(kpi, "date", "left")
             .select("date", F.coalesce("landed", F.lit(False)).alias("landed"),
                     "daily_top_word",
@@ -231,3 +260,22 @@ def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
                            F.coalesce("article_count", F.lit(0))).cast("long")
                     .alias("article_count"),
                     "average_sentiment"))
+
+
+def one_day_news_run(spark: SparkSession, folder: str, day: str = "2024-03-29",
+                     root: str | None = None) -> DataFrame:
+    """The daily pipeline for one day on top of what earlier runs under ``root`` stored. Returns
+    one row: what the day holds, and what this run added to the landing, index and digest."""
+    done = run_days(spark, folder, day, day, root or run_folder(spark, "one_day_news_run"))
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(name))
+
+    # Every side is one row.
+    return (landing.calendar(spark, day, day)
+            .join(rows(done.landed_now, "landed")).join(rows(done.ranking, "ranked_words"))
+            .join(done.topics.agg(F.max("daily_top_word").alias("daily_top_word")))
+            .join(done.scored.agg(F.count(F.lit(1)).alias("article_count"),
+                                  F.avg("sentiment").alias("average_sentiment")))
+            .join(rows(done.indexed_now, "newly_indexed"))
+            .join(done.digest_now.agg((F.count(F.lit(1)) > 0).alias("digest_added"))))

@@ -86,6 +86,13 @@ def daily_top_word(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).topics
 
 
+def topic_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """When late or revised articles changed a day's topic. Posts are collected on the topic known
+    at the time, so a later change means that they followed another word."""
+    t = Tables(spark, folder)
+    return topic_ops.topic_restatements(t.landed, t.stop_words)
+
+
 def topic_phrase(spark: SparkSession, folder: str) -> DataFrame:
     """The day's three highest ranked non-stop words joined by spaces."""
     return topic_ops.topic_phrase(Tables(spark, folder).topic_counts, 3)

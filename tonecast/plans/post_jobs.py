@@ -161,3 +161,11 @@ def index_preview(spark: SparkSession, folder: str, size: int = 10) -> DataFrame
     w = Window.partitionBy("index_name").orderBy("doc_id")
     return (docs.withColumn("place", F.row_number().over(w)).where(F.col("place") <= size)
             .select("index_name", "place", "doc_id", "stored_at"))
+
+
+def stored_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the document index whose source is gone or now scores otherwise. Stored records
+    are never replaced, so this tells which of them to rebuild."""
+    t = Tables(spark, folder)
+    return quality.stored_record_audit(t.table("index_docs"), t.articles, t.distinct_posts,
+                                       t.lexicon)
