@@ -145,3 +145,28 @@ def test_topic_posts_and_producer(spark, medium, world):
     one = json.loads(published[0].value)
     assert set(one) >= {"tweet_created_at", "tweet_id", "text", "user_id",
                         "user_acount_created_at", "followers_count", "withheld_in_countries"}
+
+
+def test_live_run_reports_what_it_published_and_continues(spark, medium, world, tmp_path):
+    topics, _, _, _ = world
+    lexicon = ref.lexicon_of(medium)
+    known = {r["doc_id"] for r in pq.read_table(f"{medium}/index_docs.parquet").to_pylist()
+             if r["index_name"] == "post_records"}
+    days = {}
+    for r in pq.read_table(f"{medium}/raw_posts.parquet").to_pylist():
+        t = ref.post_time(r["created_at"])
+        toks = ref.tokens(r["text"]) or []
+        if r["lang"] == "en" and t and topics.get(t.date()) in toks:
+            days.setdefault(t.date(), []).append((str(r["id"]), ref.score(toks, lexicon)[2]))
+    want = {day: (topics[day], len(posts), len({i for i, _ in posts} - known),
+                  round(ref.mean([s for _, s in posts]), 9)) for day, posts in days.items()}
+
+    def run():
+        return {r.date: (r.daily_top_word, r.messages, r.new_posts, round(r.average_sentiment, 9))
+                for r in stream_jobs.live_post_run(spark, medium, str(tmp_path)).collect()}
+
+    assert run() == want
+    # Nothing has arrived since, so nothing is published, archived or stored again.
+    assert run() == want
+    stored = spark.read.parquet(f"{tmp_path}/index").select("tweet_id").toPandas().tweet_id
+    assert sorted(stored) == sorted({i for posts in days.values() for i, _ in posts} - known)

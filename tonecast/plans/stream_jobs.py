@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tonecast.plans.context import Tables
 from tonecast.session import run_folder
+from tonecast.sources.tables import read_stream
 from tonecast.streaming import consumers
 
 
@@ -72,3 +73,38 @@ def author_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     t, root, messages = _setup(spark, folder, "author_bursts")
     consumers.author_burst_alerts(messages, f"{root}/alerts", f"{root}/checkpoint")
     return consumers.standing_alerts(spark, f"{root}/alerts")
+
+
+def live_post_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The live side from end to end, each step a stream: publish the raw posts on their day's
+    topic, consume them again, score them, and fill the archive and the post index.
+
+    Returns, for every day with a published post, its topic, the archived messages, the distinct
+    posts among them that the index did not hold before, and the mean score of the messages. A run
+    with the ``root`` of an earlier one takes up what has arrived since."""
+    t = Tables(spark, folder)
+    root = root or run_folder(spark, "live_posts")
+    checkpoints = f"{root}/checkpoints"
+    # Stored first, or every micro-batch would rank all articles again.
+    topic_folder = run_folder(spark, "topics")
+    t.topics.write.parquet(topic_folder)
+    topics = spark.read.schema(t.topics.schema).parquet(topic_folder)
+    known = (t.table("index_docs").where(F.col("index_name") == "post_records")
+             .select(F.col("doc_id").alias("tweet_id")))
+
+    consumers.topic_post_producer_stream(read_stream(spark, folder, "raw_posts"), topics, "parquet",
+                                         {"path": f"{root}/published"}, f"{checkpoints}/producer")
+    messages = consumers.published_stream(spark, f"{root}/published")
+    consumers.post_archive_stream(messages, t.lexicon, f"{root}/archive", f"{checkpoints}/archive")
+    consumers.post_index_stream(messages, t.lexicon, known, f"{root}/index", f"{checkpoints}/index")
+
+    archive = (spark.read.schema("tweet_id string, sentiment double, date date")
+               .parquet(f"{root}/archive"))
+    new_posts = (archive.select("date", "tweet_id").dropna().distinct()
+                 .join(known, "tweet_id", "left_anti")
+                 .groupBy("date").agg(F.count(F.lit(1)).alias("new_posts")))
+    return (archive.groupBy("date").agg(F.count(F.lit(1)).alias("messages"),
+                                        F.avg("sentiment").alias("average_sentiment"))
+            .join(topics.select("date", "daily_top_word"), "date").join(new_posts, "date", "left")
+            .select("date", "daily_top_word", "messages",
+                    F.coalesce("new_posts", F.lit(0)).alias("new_posts"), "average_sentiment"))
