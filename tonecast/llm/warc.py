@@ -29,6 +29,8 @@ from tonecast.llm.tables import map_rows, stored
 # larger blocks, so that the directory fits in the memory of every task.
 BLOCK_CAPTURES = 1000
 MOST_BLOCKS = 100_000
+# Captures that one task reads.
+TASK_CAPTURES = 16_000
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -144,17 +146,29 @@ CAPTURE = ("key string, page_id bigint, record_type string, refers_to bigint, "
 
 def read_captures(keys: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
     """All captures of the URL keys in ``keys.key``: one row per record, as read from the archive.
-    ``payload`` is null for a revisit. Unknown keys give no rows, repeated ones count once."""
-    blocks = [tuple(r) for r in
-              directory.select("first_key", "file", "offset", "length").collect()]
+    ``payload`` is null for a revisit. Unknown keys give no rows, repeated ones count once.
+
+    Keys are first looked up in the directory. Each index block that may list one is then searched
+    on its own, so the captures of a key that fills many blocks are read by many tasks."""
+    rows = directory.select("first_key", "file", "offset", "length", "captures").collect()
     # Keys are compared as Spark orders them, by their bytes.
-    blocks = sorted((b[0].encode(), *b[1:]) for b in blocks)
-    shared = keys.sparkSession.sparkContext.broadcast(blocks)
+    blocks = sorted((r[0].encode(), *r[1:4]) for r in rows)
+    context = keys.sparkSession.sparkContext
+    shared = context.broadcast(blocks)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        first_keys = [b[0] for b in shared.value]
+        for batch in batches:
+            for key in batch.column(0).to_pylist():
+                wanted = key.encode()
+                # The key may begin in the last block that starts below it.
+                first = max(0, bisect.bisect_left(first_keys, wanted) - 1)
+                for number in range(first, bisect.bisect_right(first_keys, wanted)):
+                    yield number, key
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         system, path = file_system(folder)
         blocks = shared.value
-        first_keys = [b[0] for b in blocks]
 
         @functools.lru_cache(maxsize=16)
         def opened(name: str) -> pa.NativeFile:
@@ -169,21 +183,20 @@ def read_captures(keys: DataFrame, directory: DataFrame, folder: str) -> DataFra
                     map(json.loads, part(*blocks[number][1:]).decode().split("\n"))]
 
         for batch in batches:
-            for key in batch.column(0).to_pylist():
-                wanted = key.encode()
-                # The key may begin in the last block that starts below it.
-                number = max(0, bisect.bisect_left(first_keys, wanted) - 1)
-                while number < len(blocks) and first_keys[number] <= wanted:
-                    lines = captures(number)
-                    for i in range(bisect.bisect_left(lines, (wanted,)), len(lines)):
-                        if lines[i][0] != wanted:
-                            break
-                        yield key, *capture(part(*lines[i][1:]))
-                    number += 1
-
-    in_order = (keys.where("key is not null").select("key").distinct()
-                .repartitionByRange("key").sortWithinPartitions("key"))
-    return map_rows(in_order, read, CAPTURE)
+            for number, key in zip(*(column.to_pylist() for column in batch.columns)):
+                wanted, lines = key.encode(), captures(number)
+                for i in range(bisect.bisect_left(lines, (wanted,)), len(lines)):
+                    if lines[i][0] != wanted:
+                        break
+                    yield key, *capture(part(*lines[i][1:]))
+
+    found = map_rows(keys.where("key is not null").select("key").distinct(), look_up,
+                     "block int, key string")
+    # A stated number of tasks: Spark would size them by the keys, which are short, and not by the
+    # records behind them.
+    tasks = max(context.defaultParallelism, -(-sum(r["captures"] for r in rows) // TASK_CAPTURES))
+    return map_rows(found.repartitionByRange(tasks, "block", "key")
+                    .sortWithinPartitions("block", "key"), read, CAPTURE)
 
 
 def capture(raw: bytes) -> tuple:
