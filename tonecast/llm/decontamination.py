@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import functools
 from collections import defaultdict
+from collections.abc import Iterable
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonecast.llm.tables import map_texts
 
-# Most characters of benchmark text, about 50 bytes of a worker's memory each.
+# Characters of benchmark text that a worker holds, at about 50 bytes of its memory each.
 MOST_CHARS = 10_000_000
 
 # Letters lower-cased (A to Z), digits and all beyond ASCII kept, the rest blank.
@@ -34,7 +36,8 @@ def words_of(text: str | None) -> list[bytes]:
 class Passages:
     """The benchmark's items with an automaton over their blocks."""
 
-    def __init__(self, items: tuple[tuple[int | None, str | None], ...], window: int) -> None:
+    def __init__(self, items: Iterable[tuple[int | None, str | None]],
+                 window: int) -> None:
         self.window, self.items = window, []
         blocks = defaultdict(list)
         for item_id, text in items:
@@ -103,44 +106,85 @@ def spans_of(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 FOUND = ("n_words bigint, n_hit bigint, items array<bigint>, "
          "spans array<struct<start:int,end:int>>")
+PART = "runs:array<struct<first:int,end:int>>, items:array<bigint>"
 
 
 @functools.lru_cache(maxsize=1)
-def passages(items: tuple[tuple[int | None, str | None], ...], window: int) -> Passages:
+def passages(items: Broadcast, window: int) -> Passages:
     """The automaton of a worker process, kept between batches and tasks."""
-    return Passages(items, window)
-
-
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Column:
+    return Passages(items.value, window)
+
+
+def benchmark_parts(benchmark: DataFrame, most_chars: int) -> list[Broadcast]:
+    """The benchmark's distinct items, sent to the workers in parts of about ``most_chars``
+    characters; at least one part, which may be empty."""
+    context = benchmark.sparkSession.sparkContext
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // most_chars) or 1
+    part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    return [context.broadcast([tuple(r) for r in items.where(part == number).collect()])
+            for number in range(parts)]
+
+
+def found_in_parts(docs: DataFrame, parts: list[Broadcast], window: int) -> DataFrame:
+    """``text_key, more``: what each of the parts has in common with a text, for texts that have
+    any. Copies of a text fall together before they are shuffled."""
+    def found(part: Broadcast) -> DataFrame:
+        def rows(texts: pa.Array) -> list[tuple]:
+            out = []
+            for text in texts:
+                runs, ids = passages(part, window).find(words_of(text.as_py()))
+                out.append(([{"first": a, "end": b} for a, b in merged(runs)],
+                            sorted(ids - {None})))
+            return out
+
+        context = docs.sparkSession.sparkContext
+        return docs.select(F.sha2("text", 256).alias("text_key"),
+                           map_texts(context, rows, PART, docs["text"]).alias("found"))
+
+    return (functools.reduce(DataFrame.unionByName, map(found, parts))
+            .where(F.size("found.runs") > 0)
+            .groupBy("text_key").agg(F.collect_set("found").alias("more")))
+
+
+def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
+                  most_chars: int = MOST_CHARS) -> DataFrame:
     """Find every run of ``window`` or more words that a text shares with a benchmark item.
 
-    A struct column over ``docs.text``: ``n_words``, ``n_hit`` (words in such runs), ``items``
-    (ids of the items, sorted) and ``spans`` (characters of the original text, end exclusive).
-    An item shorter than a window has to occur whole; items without words never do. Null texts
-    have no words. Matches of items without an id count, but can't be listed. Repeated items and
-    documents are as good as single ones; an empty benchmark finds nothing.
-
-    The benchmark is held by every worker, so its size is checked first."""
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if chars > MOST_CHARS:
-        raise ValueError(f"the benchmark has {chars} characters, over {MOST_CHARS}: "
-                         "search for it in parts")
-    items = tuple((r["item_id"], r["text"])
-                  for r in benchmark.select("item_id", "text").distinct().collect())
+    Returns ``record``, a document with all its columns, and ``found``: ``n_words``, ``n_hit``
+    (words in such runs), ``items`` (ids of the items, sorted) and ``spans`` (characters of the
+    original text, end exclusive). An item shorter than a window has to occur whole; items without
+    words never do. Null texts have no words. Matches of items without an id count, but can't be
+    listed. Repeated items and documents are as good as single ones; an empty benchmark finds
+    nothing.
+
+    A worker holds ``most_chars`` characters of the benchmark at a time. A larger benchmark is
+    searched for in parts, each with a scan of its own, and their finds are joined by text."""
+    first, *others = benchmark_parts(benchmark, most_chars)
+    records = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"))
+    if others:
+        records = records.withColumn("text_key", F.sha2("record.text", 256)).join(
+            found_in_parts(docs, others, window), "text_key", "left")
+    else:
+        records = records.withColumn("more", F.lit(None).cast(f"array<struct<{PART}>>"))
 
     def rows(texts: pa.Array) -> list[tuple]:
-        index, out = passages(items, window), []
-        for text in texts:
+        index, out = passages(first, window), []
+        for text, more in zip(*texts.flatten()):
             text = text.as_py() or ""
             words = words_of(text)
             runs, ids = index.find(words)
+            for part in more.as_py() or ():
+                runs += [(run["first"], run["end"]) for run in part["runs"]]
+                ids.update(part["items"])
             runs = merged(runs)
             spans = [{"start": a, "end": b} for a, b in spans_of(text, runs)] if runs else []
             out.append((len(words), sum(end - first for first, end in runs),
                         sorted(ids - {None}), spans))
         return out
 
-    return map_texts(docs.sparkSession.sparkContext, rows, FOUND, docs["text"])
+    found = map_texts(docs.sparkSession.sparkContext, rows, FOUND, F.struct("record.text", "more"))
+    return records.select("record", found.alias("found"))
 
 
 def is_contaminated(found: Column) -> Column:
@@ -150,4 +194,5 @@ def is_contaminated(found: Column) -> Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """The documents that are not contaminated, all columns kept."""
-    return docs.where(~is_contaminated(benchmark_passages(docs, benchmark, window)))
+    return (with_passages(docs, benchmark, window).where(~is_contaminated(F.col("found")))
+            .select("record.*"))

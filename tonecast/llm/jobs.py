@@ -44,11 +44,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document occurs in benchmark items, and in which."""
-    docs = read_table(spark, folder, "documents")
-    found = decontamination.benchmark_passages(docs, read_table(spark, folder, "benchmark"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.with_passages(docs, read_table(spark, folder, "benchmark"))
     items = F.array_join(F.array_sort(F.col("found.items").cast("array<string>")), ",")
-    return docs.select("doc_id", found.alias("found")).select(
-        "doc_id", "found.n_words", "found.n_hit",
+    return found.select(
+        "record.doc_id", "found.n_words", "found.n_hit",
         F.size("found.items").cast("bigint").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("found")).alias("contaminated"))
