@@ -80,7 +80,10 @@ class PageTree(HTMLParser):
         self.nodes.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        """The slash ends a drawing, or an element within one, at once: nothing of it is open or
+        shown. On HTML's own elements it means nothing."""
+        if tag != "svg" and (tag in BLOCKS or "svg" not in self.unseen):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.unseen:
