@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 
 import numpy as np
@@ -37,18 +38,23 @@ def packed(ids: list[int]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes whole texts; strings that look like special tokens are ordinary text."""
+    """Encodes whole texts. The vocabulary's added tokens, such as its end-of-text mark, have ids of
+    their own wherever they stand in a text."""
 
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as described:
+            self.added = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN,
-                                          mergeable_ranks=ranks, special_tokens={})
+                                          mergeable_ranks=ranks, special_tokens=self.added)
         self.words = WordIds(self.encoding)
 
     def encode(self, text: str) -> bytes:
         """The pattern never joins what a single space separates, and the space goes with the
         word after it. So a text without double or outer spaces is encoded word by word."""
+        if any(token in text for token in self.added):
+            return packed(self.encoding.encode(text, allowed_special="all"))
         first, *words = text.split(" ")
         if not first or "" in words:
             return packed(self.encoding.encode_ordinary(text))
