@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -124,6 +125,7 @@ class PageTree(HTMLParser):
             if node.parent >= 0:
                 for total in (chars, links, size, marks, texts):
                     total[node.parent] += total[i]
+        alike = Counter((node.parent, node.tag) for node in nodes)
         rows, low, high = [], [0.0] * n, [0.0] * n
         for i, node in enumerate(nodes):
             seen = upto[starts[i]] if i in starts else seen
@@ -138,7 +140,6 @@ class PageTree(HTMLParser):
                 chars[i] / size[i], links[i] / (chars[i] or 1), marks[i] / (chars[i] or 1),
                 chars[i] / (texts[i] or 1), len(node.children), before[i] / (chars[0] or 1),
                 min(scores), max(scores), low[i], high[i], len(siblings),
-                sum(nodes[s].tag == node.tag for s in siblings) / len(siblings)
-                if len(siblings) < 200 else 1.0,
+                alike[node.parent, node.tag] / len(siblings),
                 math.log1p(around), chars[i] / (around or 1)))
         return np.array(rows)
