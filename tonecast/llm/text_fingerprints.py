@@ -1,21 +1,31 @@
 """Document fingerprints as sums of hashed paragraphs, with built-in functions only.
 
-A fingerprint has ``LANES`` counters and the number of paragraphs. Every paragraph adds two
-hashed numbers to two hashed counters, modulo a power of two. So the order of paragraphs doesn't
-matter, and a paragraph can be added to a fingerprint or taken out without the rest of the text.
-Texts that share most paragraphs agree in most counters, which gives an estimate of how alike
-they are.
+A fingerprint has several levels, each with its number of paragraphs and ``LANES`` counters. A
+paragraph's hash deals it to one level: half of all go to the first, a quarter to the second, and
+so on. There it adds two hashed numbers to two hashed counters, modulo a power of two. So the order
+of paragraphs doesn't matter, and a paragraph can be added to a fingerprint or taken out without
+the rest of the text.
+
+Texts that share most paragraphs agree in most counters, which gives an estimate of how alike they
+are. Levels in which too many paragraphs differ for that are left out; those after them are a
+sample of all paragraphs.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANES = 64
+LEVEL = 1 + LANES
+# Differing counters of a level up to which their number still tells that of the paragraphs.
+MOST_DIFFERING = 60
+# The last level takes all that would go further.
+MOST_LEVELS = 32
 # Counters are numbers below 2**48: 12 hexadecimal digits.
 BITS = 48
 MASK = (1 << BITS) - 1
@@ -24,28 +34,58 @@ SLICE_BYTES = 1 << 24
 MOST_SLICES = 1 << 16
 
 
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with the value computed once, also where lambda functions use it."""
+    return F.transform(F.array(value), result)[0]
+
+
 def fingerprint(text: Column) -> Column:
-    """``LANES`` counters and, last, the number of paragraphs (lines). Null counts as empty."""
+    """For every level up to the last that has a paragraph (line), the number of its paragraphs and
+    ``LANES`` counters. Null counts as empty."""
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    hashes = F.flatten(F.transform(
-        paragraphs, lambda p: F.array(F.xxhash64(p, F.lit(1)), F.xxhash64(p, F.lit(2)))))
-    counters = F.transform(
-        F.sequence(F.lit(0), F.lit(LANES - 1)),
-        lambda lane: F.aggregate(
+    # The lowest bit set above those that choose the counter is the paragraph's level.
+    last = 1 << (MOST_LEVELS - 1)
+
+    def hashed(p: Column) -> Column:
+        first = F.xxhash64(p, F.lit(1))
+        return given(first, lambda h: given(
+            F.shiftrightunsigned(h, 6).bitwiseOR(F.lit(last)),
+            lambda bits: F.struct(bits.bitwiseAND(-bits).alias("level"),
+                                  F.array(h, F.xxhash64(p, F.lit(2))).alias("hashes"))))
+
+    def counters(hashes: Column) -> Column:
+        sums = F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lambda lane: F.aggregate(
             F.filter(hashes, lambda h: h.bitwiseAND(F.lit(LANES - 1)) == lane),
             F.lit(0).cast("bigint"),
             lambda total, h: (total + F.shiftrightunsigned(h, 64 - BITS)).bitwiseAND(F.lit(MASK))))
-    return F.concat(counters, F.array(F.size(paragraphs).cast("bigint")))
+        return F.concat(F.array((F.size(hashes) / 2).cast("bigint")), sums)
+
+    def levels(dealt: Column) -> Column:
+        top = F.array_max(F.transform(dealt, lambda p: p["level"]))
+        all_levels = F.array(*[F.lit(1 << i).cast("bigint") for i in range(MOST_LEVELS)])
+        return F.flatten(F.transform(
+            F.filter(all_levels, lambda level: level <= top),
+            lambda level: given(F.flatten(F.transform(
+                F.filter(dealt, lambda p: p["level"] == level), lambda p: p["hashes"])), counters)))
+
+    return given(F.transform(paragraphs, hashed), levels)
 
 
 def combined(a: Column, b: Column) -> Column:
     """The fingerprint of both texts' paragraphs together."""
-    return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(F.lit(MASK)))
+    zero = F.lit(0).cast("bigint")
+    return F.zip_with(a, b, lambda x, y: (F.coalesce(x, zero) + F.coalesce(y, zero))
+                      .bitwiseAND(F.lit(MASK)))
 
 
 def without(a: Column, b: Column) -> Column:
     """The fingerprint that is left when the paragraphs of ``b`` are taken out of ``a``."""
-    return F.zip_with(a, b, lambda x, y: (x - y).bitwiseAND(F.lit(MASK)))
+    zero = F.lit(0).cast("bigint")
+    left = F.zip_with(a, b, lambda x, y: (F.coalesce(x, zero) - F.coalesce(y, zero))
+                      .bitwiseAND(F.lit(MASK)))
+    # Last levels that have no paragraph left go.
+    return given(left, lambda x: F.slice(x, 1, F.coalesce(F.array_max(F.transform(
+        x, lambda n, i: F.when((i % LEVEL == 0) & (n != 0), i + LEVEL))), F.lit(0))))
 
 
 def as_text(print_: Column) -> Column:
@@ -55,13 +95,29 @@ def as_text(print_: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of paragraphs that two texts have in common, of all they have: 1 for equal
-    fingerprints, 0 when every counter differs. The number of paragraphs in only one of the texts
-    follows from how many counters they left alone."""
-    differ = F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda x: x))
-    in_one = F.log(1 - F.least(differ, F.lit(LANES)) / LANES) / (2 * math.log(1 - 1 / LANES))
-    in_all = F.element_at(a, -1) + F.element_at(b, -1)
-    return (F.when(differ == 0, F.lit(1.0)).when(differ >= LANES, F.lit(0.0))
-            .otherwise(F.greatest(F.lit(0.0), (in_all - in_one) / (in_all + in_one))))
+    fingerprints. The number of paragraphs in only one of the texts follows from how many counters
+    they left alone, on every level after the last on which hardly any is left alone."""
+    zero = F.lit(0).cast("bigint")
+    pairs = F.zip_with(a, b, lambda x, y: F.struct(
+        (F.coalesce(x, zero) + F.coalesce(y, zero)).alias("sum"),
+        (F.coalesce(x, zero) != F.coalesce(y, zero)).alias("differ")))
+
+    def level(pairs: Column, start: Column) -> Column:
+        return F.struct(F.element_at(pairs, start)["sum"].alias("in_all"), F.size(F.filter(
+            F.slice(pairs, start + 1, LANES), lambda p: p["differ"])).alias("differ"))
+
+    def share(levels: Column) -> Column:
+        full = F.coalesce(F.array_max(F.transform(
+            levels, lambda v, i: F.when(v["differ"] > MOST_DIFFERING, i + 1))), F.lit(0))
+        return given(F.slice(levels, full + 1, MOST_LEVELS), lambda used: given(F.struct(
+            F.aggregate(used, zero, lambda n, v: n + v["in_all"]).alias("in_all"),
+            F.aggregate(used, F.lit(0.0), lambda n, v: n + F.log(1 - v["differ"] / LANES)
+                        / (2 * math.log(1 - 1 / LANES))).alias("in_one")),
+            lambda n: F.greatest(F.lit(0.0), F.try_divide(
+                n["in_all"] - n["in_one"], n["in_all"] + n["in_one"]))))
+
+    return F.when(a == b, F.lit(1.0)).otherwise(given(pairs, lambda pairs: given(F.transform(
+        F.sequence(F.lit(1), F.size(pairs), F.lit(LEVEL)), lambda start: level(pairs, start)), share)))
 
 
 def with_next_text(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
