@@ -1,9 +1,11 @@
 """Masked pseudo-likelihood of texts under a small network that sees both sides of a word.
 
 Every word in turn is hidden and predicted from the two words on either side; the sum of the log
-probabilities scores the text. Words are hashed. A word's probability is that of its class, given
-by the network, times its share of the class in the whole corpus; classes have about equal parts
-of the corpus, so frequent words have one of their own.
+probabilities scores the text. The neighbours are hashed; the words predicted are all those of the
+corpus. They are put in classes with about equal parts of the corpus, so frequent words have one of
+their own. The network chooses the class and then the word: it halves the class again and again,
+each time by the words' counts and by what the neighbours say, until one word is left. Words met
+only once, of whose neighbours nothing can be learned, stay together and have equal shares.
 
 Every document trains the model: a first model from a small sample goes to all tasks, each trains
 it further on its documents, and the results are averaged, weighted by words.
@@ -21,9 +23,13 @@ from pyspark.sql import functions as F
 
 from tonecast.llm.tables import map_rows, map_texts, stored
 
-# Hashed words; 0 stands for what lies beyond the text's ends.
-WORDS = 1 << 13
+# Hashed neighbours; 0 stands for what lies beyond the text's ends.
+BUCKETS = 1 << 13
 CLASSES = 64
+# Vectors that the halvings of all classes share, by hash.
+HALVINGS = 1 << 15
+# Units of the hidden layer that the halvings read.
+READ = 8
 SIZE = 8
 HIDDEN = 32
 NEIGHBOURS = (-2, -1, 1, 2)
@@ -31,96 +37,176 @@ EDGE = max(NEIGHBOURS)
 # Words predicted at a time.
 BLOCK = 1 << 13
 RATE = 0.05
+# Words counted at a time, and parameters that are averaged together.
+COUNTED = 1 << 22
+PART = 1 << 12
 
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
-WEIGHTS = np.random.default_rng(11).integers(1, 1 << 32, 64, np.uint32) | np.uint32(1)
+WEIGHTS = np.random.default_rng(11).integers(1, 1 << 64, 1 << 12, np.uint64) | np.uint64(1)
 
 
-def word_ids(text: str | None) -> np.ndarray:
-    """Hashes of the text's words (A to Z in lower case), 1 to ``WORDS - 1``."""
+def word_keys(text: str | None) -> np.ndarray:
+    """64-bit hashes of the text's words (A to Z in lower case), never 0."""
     raw = np.frombuffer((text or "").encode().lower(), np.uint8)
     inside = ~BLANK[raw]
     starts = np.flatnonzero(np.diff(np.concatenate(([0], inside)).astype(np.int8)) == 1)
     if not len(starts):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     order = np.cumsum(inside) - 1
     first = order[starts]
     place = np.arange(order[-1] + 1) - np.repeat(first, np.diff(np.append(first, order[-1] + 1)))
-    terms = (raw[inside].astype(np.uint32) + np.uint32(1)) * WEIGHTS[place & 63]
-    mixed = np.add.reduceat(terms, first, dtype=np.uint32) * np.uint32(0x9E3779B1)
-    return (mixed >> np.uint32(8)).astype(np.int64) % (WORDS - 1) + 1
+    terms = (raw[inside].astype(np.uint64) + np.uint64(1)) * WEIGHTS[place & (len(WEIGHTS) - 1)]
+    mixed = np.add.reduceat(terms, first, dtype=np.uint64)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each word's class and the log of its share of the class, from counts over the corpus."""
+    """The words of the corpus by falling count, and last a place for all that were met once; a word
+    that the corpus lacks counts as one more of those. ``keys`` are sorted, ``places`` are theirs; ``below[i]`` is the count
+    of all words before place ``i``, and class ``c`` starts at place ``starts[c]``."""
 
-    word_class: np.ndarray
-    log_share: np.ndarray
+    keys: np.ndarray
+    places: np.ndarray
+    below: np.ndarray
+    starts: np.ndarray
 
     @staticmethod
-    def of(counts: np.ndarray) -> Vocabulary:
-        counts = counts + 1.0
-        order = np.argsort(-counts, kind="stable")
-        below = np.cumsum(counts[order]) - counts[order]
-        word_class = np.zeros(WORDS, np.int64)
-        word_class[order] = below / counts.sum() * CLASSES
-        total = np.bincount(word_class, counts, CLASSES)
-        return Vocabulary(word_class, np.log(counts / total[word_class]))
+    def of(keys: np.ndarray, counts: np.ndarray, once: int) -> Vocabulary:
+        """From the words met more than once and the number of the others."""
+        by_count = np.lexsort((keys, -counts))
+        by_key = np.argsort(keys[by_count])
+        below = np.concatenate(([0], np.cumsum(counts[by_count]), [counts.sum() + once + 1])).astype(float)
+        word_class = (below[:-1] / below[-1] * CLASSES).astype(np.int64)
+        return Vocabulary(np.append(keys[by_count][by_key], np.uint64((1 << 64) - 1)),
+                          np.append(by_key, len(keys)).astype(np.int32), below,
+                          np.searchsorted(word_class, np.arange(CLASSES + 1)))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' places and classes."""
+        at = np.searchsorted(self.keys, keys)
+        places = np.where(self.keys[at] == keys, self.places[at], len(self.keys) - 1)
+        return places, np.searchsorted(self.starts, places, "right") - 1
+
+    def log_share(self, places: np.ndarray) -> np.ndarray:
+        """The log of a word's share of its place."""
+        return np.where(places == len(self.keys) - 1, -np.log(self.below[-1] - self.below[-2]), 0)
+
+    def halvings(self, places: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The steps from the words' classes to the words: the word's number, the step's vector,
+        whether the word is in the second half, and the log odds of that by counts alone."""
+        rows, low, high = np.arange(len(places)), self.starts[classes], self.starts[classes + 1]
+        steps = []
+        while True:
+            more = high - low > 1
+            rows, places, low, high = rows[more], places[more], low[more], high[more]
+            middle = (low + high) >> 1
+            second, split = places >= middle, self.below[middle]
+            odds = np.log(((self.below[high] - split) / (split - self.below[low])).astype(np.float32))
+            vector = (middle * 0x9E3779B1 >> 15) % HALVINGS
+            steps.append((rows, vector.astype(np.uint16), second, odds))
+            if not len(rows):
+                return tuple(map(np.concatenate, zip(*steps)))
+            low, high = np.where(second, middle, low), np.where(second, high, middle)
 
 
 class Network:
-    """Neighbours' embeddings, a hidden layer, and a softmax over classes."""
+    """Neighbours' embeddings and a hidden layer, which a softmax over classes and the halvings of
+    the classes read."""
 
     def __init__(self, parameters: np.ndarray | None = None) -> None:
-        shapes = [(WORDS, SIZE), (len(NEIGHBOURS) * SIZE, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES),
-                  (CLASSES,)]
+        shapes = [(BUCKETS, SIZE), (len(NEIGHBOURS) * SIZE, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES),
+                  (CLASSES,), (HALVINGS, READ)]
         sizes = [int(np.prod(shape)) for shape in shapes]
         if parameters is None:
             parameters = np.random.default_rng(5).normal(0, 0.1, sum(sizes))
+            parameters[-sizes[-1]:] = 0  # by counts alone, until something is learned
         self.parameters = parameters.astype(np.float32)
         parts = np.split(self.parameters, np.cumsum(sizes)[:-1])
-        self.layers = [part.reshape(shape) for part, shape in zip(parts, shapes)]
-        self.squares = [np.full(shape, 1e-4, np.float32) for shape in shapes]
+        *self.layers, self.halves = [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        self.squares = [np.full(shape, 1e-4, np.float32) for shape in shapes[:-1]]
+        # Most halvings are met rarely and learn at a faster pace.
+        self.half_squares = np.full(shapes[-1], 1e-8, np.float32)
+
+    @staticmethod
+    def untrained(vocabulary: Vocabulary) -> Network:
+        """A first network, in which classes without words have no probability."""
+        network = Network()
+        network.layers[-1][np.diff(vocabulary.starts) == 0] = -50
+        return network
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         vectors, inner, shift, outer, bias = self.layers
-        seen = vectors[around].reshape(len(around), -1)
+        seen = vectors[around].reshape(-1, len(inner))
         hidden = np.tanh(seen @ inner + shift)
         logits = hidden @ outer + bias
         logits -= logits.max()
         return seen, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def learn(self, around: np.ndarray, classes: np.ndarray) -> None:
+    def log_p(self, around: np.ndarray, vocabulary: Vocabulary, keys: np.ndarray) -> np.ndarray:
+        """Log probabilities of words between their neighbours."""
+        places, classes = vocabulary.find(keys)
+        _, hidden, log_p = self.forward(around)
+        rows, vector, second, odds = vocabulary.halvings(places, classes)
+        odds += np.einsum("ij,ij->i", hidden[:, :READ][rows], self.halves[vector])
+        steps = -np.log1p(np.exp(np.minimum(np.where(second, -odds, odds), np.float32(80))))
+        return (log_p[np.arange(len(keys)), classes] + np.bincount(rows, steps, len(keys))
+                + vocabulary.log_share(places))
+
+    def learn(self, around: np.ndarray, vocabulary: Vocabulary, keys: np.ndarray) -> None:
         """One step of gradient descent, each parameter at a pace set by its past gradients."""
+        places, classes = vocabulary.find(keys)
         _, inner, _, outer, _ = self.layers
         seen, hidden, log_p = self.forward(around)
         error = np.exp(log_p)
         error[np.arange(len(classes)), classes] -= 1
         error /= len(classes)
-        back = (error @ outer.T) * (1 - hidden ** 2)
+        back = (error @ outer.T + self.learn_halvings(hidden, *vocabulary.halvings(places, classes))
+                ) * (1 - hidden ** 2)
         to_seen, words = (back @ inner.T).reshape(-1, SIZE), around.ravel()
-        to_vectors = np.stack([np.bincount(words, to_seen[:, i], WORDS) for i in range(SIZE)],
+        to_vectors = np.stack([np.bincount(words, to_seen[:, i], BUCKETS) for i in range(SIZE)],
                               axis=1).astype(np.float32)
         steps = (to_vectors, seen.T @ back, back.sum(0), hidden.T @ error, error.sum(0))
         for layer, square, step in zip(self.layers, self.squares, steps):
             square += step ** 2
             layer -= RATE * step / np.sqrt(square)
 
-
-def windows(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of words with the words around each."""
-    padded = np.concatenate((np.zeros(EDGE, np.int64), ids, np.zeros(EDGE, np.int64)))
-    for at in range(0, len(ids), BLOCK):
-        places = np.arange(at, min(at + BLOCK, len(ids))) + EDGE
-        yield ids[at:at + BLOCK], padded[places[:, None] + np.array(NEIGHBOURS)]
+    def learn_halvings(self, hidden: np.ndarray, rows: np.ndarray, vector: np.ndarray,
+                       second: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """The same step for the halvings; returns the gradient of the hidden layer."""
+        to_hidden = np.zeros_like(hidden)
+        if not len(rows):
+            return to_hidden
+        order = np.argsort(vector, kind="stable")
+        rows, vector, second, odds = rows[order], vector[order], second[order], odds[order]
+        read, halves = hidden[:, :READ][rows], self.halves[vector]
+        odds = odds + np.einsum("ij,ij->i", read, halves)
+        error = ((1 / (1 + np.exp(np.minimum(-odds, np.float32(80)))) - second) / len(hidden)).astype(np.float32)[:, None]
+        first = np.flatnonzero(np.diff(vector, prepend=-1))
+        step, met = np.add.reduceat(error * read, first), vector[first]
+        halves *= error
+        order = np.argsort(rows.astype(np.uint16), kind="stable")
+        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        to_hidden[rows[order][first], :READ] = np.add.reduceat(halves[order], first)
+        self.half_squares[met] += step ** 2
+        self.halves[met] -= RATE * step / np.sqrt(self.half_squares[met])
+        return to_hidden
+
+
+def windows(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of words with the hashed words around each."""
+    hashed = np.where(keys > 0, (keys >> np.uint64(32)) % np.uint64(BUCKETS - 1) + np.uint64(1), 0)
+    padded = np.pad(hashed.astype(np.int64), EDGE)
+    for at in range(0, len(keys), BLOCK):
+        places = np.arange(at, min(at + BLOCK, len(keys))) + EDGE
+        yield keys[at:at + BLOCK], padded[places[:, None] + np.array(NEIGHBOURS)]
 
 
 def gathered(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
     """The texts' words in groups of about a block, so that short texts don't cost a step each."""
     held, size = [], 0
     for text in texts:
-        held.append(word_ids(text))
+        held.append(word_keys(text))
         size += len(held[-1])
         if size >= BLOCK:
             yield held
@@ -131,37 +217,46 @@ def gathered(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
 
 def spaced(group: list[np.ndarray]) -> np.ndarray:
     """A group's words in one row, with a gap after each text that no window reaches over."""
-    gap = np.zeros(EDGE, np.int64)
-    return np.concatenate([part for ids in group for part in (ids, gap)])
+    gap = np.zeros(EDGE, np.uint64)
+    return np.concatenate([part for keys in group for part in (keys, gap)])
 
 
 def learn_texts(network: Network, vocabulary: Vocabulary, texts: Iterable[str | None]) -> int:
     """Train on texts; returns the number of words."""
     total = 0
     for group in gathered(texts):
-        for ids, around in windows(spaced(group)):
-            real = ids > 0
+        for keys, around in windows(spaced(group)):
+            real = keys > 0
             if real.any():
-                network.learn(around[real], vocabulary.word_class[ids[real]])
+                network.learn(around[real], vocabulary, keys[real])
                 total += int(real.sum())
     return total
 
 
 def corpus_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count the hashed words of all documents; every task sends one row for each that it met."""
+    """Count the words of all documents."""
+
+    def counted(held: list[np.ndarray]) -> Iterator[tuple]:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        yield from zip(keys.view(np.int64).tolist(), counts.tolist())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros(WORDS, np.int64)
+        held, size = [], 0
         for batch in batches:
             for text in batch.column(0):
-                counts += np.bincount(word_ids(text.as_py()), minlength=WORDS)
-        yield from ((word, int(counts[word])) for word in np.flatnonzero(counts).tolist())
+                held.append(word_keys(text.as_py()))
+                size += len(held[-1])
+                if size >= COUNTED:
+                    yield from counted(held)
+                    held, size = [], 0
+        if size:
+            yield from counted(held)
 
-    counts = np.zeros(WORDS)
-    for word, n in (map_rows(docs.select("text"), rows, "word int, n bigint")
-                    .groupBy("word").agg(F.sum("n")).collect()):
-        counts[word] = n
-    return Vocabulary.of(counts)
+    words = stored(map_rows(docs.select("text"), rows, "word bigint, n bigint")
+                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counts = words.where("n > 1").toArrow()
+    return Vocabulary.of(counts["word"].to_numpy().view(np.uint64), counts["n"].to_numpy(),
+                         words.where("n = 1").count())
 
 
 @dataclass(frozen=True)
@@ -174,21 +269,22 @@ class WordModel:
         network = Network(self.parameters)
         for group in gathered(texts):
             parts = []
-            for ids, around in windows(spaced(group)):
-                log_p = network.forward(around)[2]
-                chosen = log_p[np.arange(len(ids)), self.vocabulary.word_class[ids]]
-                parts.append(np.where(ids > 0, chosen + self.vocabulary.log_share[ids], 0))
+            for keys, around in windows(spaced(group)):
+                real, log_p = keys > 0, np.zeros(len(keys))
+                if real.any():
+                    log_p[real] = network.log_p(around[real], self.vocabulary, keys[real])
+                parts.append(log_p)
             # The gaps count nothing, so a text's sum runs to the start of the next.
-            starts = np.cumsum([0] + [len(ids) + EDGE for ids in group[:-1]])
+            starts = np.cumsum([0] + [len(keys) + EDGE for keys in group[:-1]])
             sums = np.add.reduceat(np.concatenate(parts), starts, dtype=np.float64)
-            yield from ((len(ids), float(total)) for ids, total in zip(group, sums))
+            yield from ((len(keys), float(total)) for keys, total in zip(group, sums))
 
 
 def train(docs: DataFrame, first_texts: int = 400) -> WordModel:
     """Fit the model to ``docs.text``. The first model sees ``first_texts`` texts at most; then
     every task goes once through all of its documents. Null texts have no words."""
     vocabulary = corpus_vocabulary(docs)
-    first = Network()
+    first = Network.untrained(vocabulary)
     sample = docs.select(F.substring("text", 1, 20_000).alias("text")).limit(first_texts)
     learn_texts(first, vocabulary, (r["text"] for r in sample.collect()))
     start = docs.sparkSession.sparkContext.broadcast((vocabulary, first.parameters))
@@ -199,15 +295,22 @@ def train(docs: DataFrame, first_texts: int = 400) -> WordModel:
         words = learn_texts(network, vocabulary,
                             (text.as_py() for batch in batches for text in batch.column(0)))
         if words:
-            yield from ((i, float(words), value * words)
-                        for i, value in enumerate(network.parameters.tolist()))
+            yield from ((at, words, network.parameters[at:at + PART].tobytes())
+                        for at in range(0, len(network.parameters), PART))
+
+    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        sums, words = {}, {}
+        for batch in batches:
+            for at, n, values in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[at] = sums.get(at, 0) + np.frombuffer(values, np.float32) * float(n)
+                words[at] = words.get(at, 0) + n
+        yield from ((at, (total / words[at]).astype(np.float32).tobytes())
+                    for at, total in sums.items())
 
-    # One sum for each parameter, over all tasks.
-    sums = stored(map_rows(docs.select("text"), rows, "i int, words double, value double")
-                  .groupBy("i").agg((F.sum("value") / F.sum("words")).alias("value")), "parameters")
+    learned = map_rows(docs.select("text"), rows, "at int, words bigint, part binary")
     parameters = first.parameters.copy()
-    for i, value in sums.collect():
-        parameters[i] = value
+    for at, part in map_rows(learned.repartition("at"), averaged, "at int, part binary").collect():
+        parameters[at:at + PART] = np.frombuffer(part, np.float32)
     return WordModel(vocabulary, parameters)
 
 
