@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm import (
-    decontamination, language, main_text, packing, pseudo_likelihood, secret_scan, sharding,
+    decontamination, language, lexical_search, main_text, packing, pseudo_likelihood, secret_scan, sharding,
     simhash, text_fingerprints, warc,
 )
 from tonecast.session import run_folder
@@ -128,3 +128,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     text = main_text.extract_text(pages, main_text.train(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each benchmark item by their common terms; the ten best of each."""
+    return lexical_search.search(read_table(spark, folder, "documents"),
+                                 read_table(spark, folder, "benchmark"))
