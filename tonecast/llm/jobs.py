@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm import (
-    decontamination, language, lexical_search, main_text, packing, pseudo_likelihood, secret_scan, sharding,
-    simhash, text_fingerprints, warc,
+    best_fit_packing, decontamination, language, lexical_search, main_text, packing,
+    pseudo_likelihood, secret_scan, sharding, simhash, text_fingerprints, warc,
 )
 from tonecast.session import run_folder
 from tonecast.sources.tables import read_table
@@ -134,3 +134,14 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all documents for each benchmark item by their common terms; the ten best of each."""
     return lexical_search.search(read_table(spark, folder, "documents"),
                                  read_table(spark, folder, "benchmark"))
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str,
+                             tokenizer_folder: str | None = None) -> DataFrame:
+    """Pack all documents into as few sequences of 2048 ids as can be found; one row per piece with
+    a checksum of its ids. The vocabulary lies in ``tokenizer_folder``, by default that of
+    TOKENIZER_DIR."""
+    return best_fit_packing.pack_documents(
+        read_table(spark, folder, "documents"),
+        tokenizer_folder or os.environ["TOKENIZER_DIR"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
