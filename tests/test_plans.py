@@ -39,3 +39,21 @@ def test_topic_join_is_broadcast(spark, small):
     plan = _plan(news_ops.topic_articles(t.dated_articles, t.topics))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_topics_of_a_ranking_count_no_words(spark, small):
+    from tonecast.operators.news import ranked_topics
+    from tonecast.operators.topics import rank_words
+
+    ranking = rank_words(Tables(spark, small).topic_counts)
+    assert "FileScan" not in _plan(ranked_topics(ranking))
+
+
+def test_articles_of_a_day_are_picked_before_their_texts_are_shuffled(spark, small):
+    from pyspark.sql import functions as F
+
+    from tonecast.operators.articles import articles_of_days
+
+    plan = _plan(articles_of_days(Tables(spark, small).landed, F.col("date") == "2024-03-12"))
+    # Read from the bottom: the look-up of ids stands below the aggregate that gathers versions.
+    assert plan.rindex("LeftSemi") > plan.rindex("max_by")

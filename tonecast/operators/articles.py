@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonecast.functions.text import (
@@ -58,6 +58,17 @@ def article_table(landed: DataFrame) -> DataFrame:
             .withColumn("publication_ts", iso_instant("web_publication_date")))
 
 
+def articles_of_days(landed: DataFrame, days: Column) -> DataFrame:
+    """The current articles whose publication day meets the condition ``days`` on ``date``.
+
+    An article's day is that of its current version. So ids with a version on such a day are looked
+    up first, and only their landings are shuffled with their texts."""
+    ids = (landed.where(F.col("id").isNotNull())
+           .select("id", utc_date(iso_instant("webPublicationDate")).alias("date"))
+           .where(days).select("id").distinct())
+    return article_table(landed.join(ids, "id", "left_semi")).where(days)
+
+
 def dated_articles(landed: DataFrame) -> DataFrame:
     """Current articles with a publication day; an unparseable date drops the article."""
     return article_table(landed).where(F.col("date").isNotNull())

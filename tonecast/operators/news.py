@@ -15,6 +15,12 @@ def topic_counts(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     return topic_ops.word_counts(topic_ops.day_words(articles, stop_words=stop_words))
 
 
+def ranked_topics(ranking: DataFrame) -> DataFrame:
+    """The topics of a word ranking: each day's first word, with its count."""
+    return ranking.where(F.col("rank") == 1).select(
+        "date", F.col("word").alias("daily_top_word"), "count")
+
+
 def tag_topics(articles: DataFrame, topics: DataFrame) -> DataFrame:
     """Attach each article's day topic as ``daily_top_word``. Topics hold one row per day, a
     size bounded by the calendar, so they are broadcast and the articles never shuffle."""

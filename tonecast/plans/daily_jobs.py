@@ -11,41 +11,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast import schemas
+from tonecast.operators import articles as article_ops
 from tonecast.operators import digest as digest_ops
 from tonecast.operators import landing
 from tonecast.operators import news as news_ops
 from tonecast.operators import posts as post_ops
 from tonecast.operators.topics import rank_words
 from tonecast.plans.context import Tables
-from tonecast.session import run_folder
+from tonecast.session import run_folder, store_folder
 from tonecast.sources import stores
 
 SCORED_ARTICLE_COLUMNS = ["news_id", "section_id", "section_name", "web_publication_date",
                           "headline", "body_text", "wordcount", "short_url", "production_office",
                           "body_text_lower_words", "sentiment", "daily_top_word", "date"]
 
+# For results that answer for every day there is.
+ALL_DAYS = "true"
+
 INDEX_COLUMNS = ["news_id", "date", "daily_top_word", "sentiment", "short_url", "headline"]
 
 
 def store_word_ranking(t: Tables, path: str) -> DataFrame:
-    """Write the daily word ranking filed by day, replacing only the days computed."""
+    """Write the daily word ranking filed by day; days that have no words any more are emptied."""
     ranking = rank_words(t.topic_counts).select("date", "word", "count", "rank")
-    stored = stores.overwrite_days(ranking, path)
+    stored = stores.overwrite_days(ranking, path, computed=ALL_DAYS)
     return stored.select("date", "word", "count", "rank")
 
 
 def store_scored_articles(t: Tables, path: str) -> DataFrame:
-    """Write the scored topic articles filed by day, replacing only the days computed."""
+    """Write the scored topic articles filed by day; days that have none any more are emptied."""
     scored = t.scored_topic_articles.select(*SCORED_ARTICLE_COLUMNS)
-    return stores.overwrite_days(scored, path).select(*SCORED_ARTICLE_COLUMNS)
+    return stores.overwrite_days(scored, path, computed=ALL_DAYS).select(*SCORED_ARTICLE_COLUMNS)
 
 
 def store_ranking_with_average(t: Tables, path: str) -> DataFrame:
-    """Write the ranking with the day's topic-article average, filed by day."""
+    """Write the ranking with the day's topic-article average, filed by day. The topics are taken
+    from the ranking, so the words are counted once."""
     ranking = rank_words(t.topic_counts)
-    with_avg = news_ops.ranking_with_average(ranking, t.scored_topic_articles).select(
+    scored = news_ops.scored_topic_articles(t.dated_articles, news_ops.ranked_topics(ranking),
+                                            t.lexicon)
+    with_avg = news_ops.ranking_with_average(ranking, scored).select(
         "date", "word", "count", "rank", "average_sentiment_column")
-    return stores.overwrite_days(with_avg, path).select(
+    return stores.overwrite_days(with_avg, path, computed=ALL_DAYS).select(
         "date", "word", "count", "rank", "average_sentiment_column")
 
 
@@ -64,10 +71,10 @@ POST_RECORD_COLUMNS = ["tweet_id", *post_ops.REPORT_FIELDS, "hits", "sentiment"]
 
 def store_post_records(t: Tables, path: str) -> DataFrame:
     """Write the distinct live posts with their scores, filed by day of event time (posts
-    without a parseable time under a null day), replacing only the days computed. Post reports
+    without a parseable time under a null day); days that have none any more are emptied. Post reports
     can then start from this table: ``Tables(spark, folder, post_records=stored)``."""
     records = t.scored_posts.select(*POST_RECORD_COLUMNS)
-    return stores.overwrite_days(records, path).select(*POST_RECORD_COLUMNS)
+    return stores.overwrite_days(records, path, computed=ALL_DAYS).select(*POST_RECORD_COLUMNS)
 
 
 def digest(t: Tables) -> DataFrame:
@@ -82,12 +89,6 @@ def record_digest(t: Tables, digest_df: DataFrame, path: str) -> DataFrame:
     return stores.append_missing_days(rows, path, "news_date", known_days=known)
 
 
-def store_folder(spark: SparkSession, root: str | None, name: str) -> str:
-    """Where a job keeps its store: under ``root``, which a later run continues, or in a new folder
-    for this run alone."""
-    return f"{root.rstrip('/')}/{name}" if root else run_folder(spark, name)
-
-
 # jobs -----------------------------------------------------------------------------------------
 
 def daily_word_ranking(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -147,32 +148,35 @@ def land_pages(t: Tables, path: str, days: tuple[str, str] | None = None) -> Dat
 
 def daily_digest_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The digest of every day with a scored topic article. New days are appended to the
-    digest table and get one outbox message each; nothing is sent."""
+    digest table and get one outbox message each; nothing is sent. A day that an earlier run over
+    the same ``root`` recorded without writing its message gets it now."""
     t = Tables(spark, folder)
     root = store_folder(spark, root, "digest")
     # The digest is computed once and stored; recording, rendering and the result read it.
     d = stores.append_log(digest(t), f"{root}/digest")
-    new_rows = record_digest(t, d, f"{root}/daily_news")
-    new_days = new_rows.select(F.col("news_date").alias("date"))
-    stores.append_log(digest_ops.render_digest(d.join(new_days, "date", "left_semi")),
-                      f"{root}/outbox")
+    record_digest(t, d, f"{root}/daily_news")
+    recorded = spark.read.schema("news_date date").parquet(f"{root}/daily_news")
+    stores.append_missing_days(
+        digest_ops.render_digest(d.join(recorded, d["date"] == recorded["news_date"], "left_semi")),
+        f"{root}/outbox", "date")
     return d.select("date", "daily_top_word", "article_count", "negative_url",
                     "negative_sentiment", "negative_headline", "positive_url",
                     "positive_sentiment", "positive_headline")
 
 
-def render_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Render each digest day as an outbox message and append it to the outbox."""
+def render_digest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Render each digest day as an outbox message. Appends and returns those the outbox lacks."""
     t = Tables(spark, folder)
-    return stores.append_log(digest_ops.render_digest(digest(t)),
-                             run_folder(spark, "outbox"))
+    return stores.append_missing_days(digest_ops.render_digest(digest(t)),
+                                      store_folder(spark, root, "outbox"), "date")
 
 
-def alert_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Append three alert rows per digest day: topic and average, headlines, links."""
+def alert_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Three alert rows per digest day: topic and average, headlines, links. Appends and returns
+    those of days the log lacks."""
     t = Tables(spark, folder)
     alerts = digest_ops.alert_log(digest(t), t.news_series)
-    return stores.append_log(alerts, run_folder(spark, "alert_log"))
+    return stores.append_missing_days(alerts, store_folder(spark, root, "alert_log"), "ts")
 
 
 @dataclass(frozen=True)
@@ -188,14 +192,15 @@ class NewsRun:
     digest_now: DataFrame   # digest days this run added
 
 
-def run_days(spark: SparkSession, folder: str, start: str, end: str, root: str) -> NewsRun:
+def run_days(base: Tables, start: str, end: str, root: str) -> NewsRun:
     """Land, rank, score, index and digest the days from ``start`` to ``end``, in this order,
-    stopping at the first failure. Other days in the stores under ``root`` stay as they are.
+    stopping at the first failure. Other days in the stores under ``root`` stay as they are; one of
+    these days that has lost its articles is emptied.
 
     Each stage reads the table the stage before it stored, so the lineage is cut at every
     stage: a lost executor re-runs at most the current stage, and no stage recomputes the
     work of an earlier one."""
-    base = Tables(spark, folder)
+    spark = base.spark
 
     def stage(name, fn):
         try:
@@ -203,8 +208,7 @@ def run_days(spark: SparkSession, folder: str, start: str, end: str, root: str)
         except Exception as exc:
             raise RuntimeError(f"daily run stopped at stage {name!r}") from exc
 
-    def in_range(df: DataFrame) -> DataFrame:
-        return df.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    chosen = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
 
     landed_now = stage("land", lambda: land_pages(base, f"{root}/landed_articles", (start, end)))
     # Later stages see the landed table plus every day this store has landed, in this run or
@@ -212,34 +216,29 @@ def run_days(spark: SparkSession, folder: str, start: str, end: str, root: str)
     article_cols = [f.name for f in schemas.LANDED_ARTICLE.fields]
     landed_store = spark.read.schema(landed_now.schema).parquet(f"{root}/landed_articles")
     landed = base.landed.unionByName(landed_store.select(*article_cols))
-    t = Tables(spark, folder, landed=landed.where(F.col("id").isNotNull()))
-    # An article's day is that of its current version, so the range is cut after choosing it.
-    articles = in_range(t.articles)
-
-    def rank() -> DataFrame:
-        ranking = rank_words(news_ops.topic_counts(articles, t.stop_words))
-        return in_range(stores.overwrite_days(ranking.select("date", "word", "count", "rank"),
-                                              f"{root}/word_ranking"))
-
-    ranking = stage("rank", rank)
-    topics = (ranking.where(F.col("rank") == 1)
-              .select("date", F.col("word").alias("daily_top_word"), "count"))
-
-    def score() -> DataFrame:
-        scored = news_ops.scored_topic_articles(articles, topics, t.lexicon)
-        return in_range(stores.overwrite_days(scored.select(*SCORED_ARTICLE_COLUMNS),
-                                              f"{root}/scored_articles"))
-
-    scored = stage("score", score)
-    stage("rank_average", lambda: stores.overwrite_days(
-        news_ops.ranking_with_average(ranking, scored), f"{root}/ranking_average"))
+
+    def store_days(df: DataFrame, name: str) -> DataFrame:
+        return stores.overwrite_days(df, f"{root}/{name}", computed=chosen).where(chosen)
+
+    # The range's articles are chosen once, and ranking and scoring read them.
+    articles = stage("articles", lambda: stores.append_log(
+        article_ops.articles_of_days(landed, chosen), run_folder(spark, "articles_of_days")))
+    ranking = stage("rank", lambda: store_days(
+        rank_words(news_ops.topic_counts(articles, base.stop_words))
+        .select("date", "word", "count", "rank"), "word_ranking"))
+    topics = news_ops.ranked_topics(ranking)
+    scored = stage("score", lambda: store_days(
+        news_ops.scored_topic_articles(articles, topics, base.lexicon)
+        .select(*SCORED_ARTICLE_COLUMNS), "scored_articles"))
+    stage("rank_average", lambda: store_days(
+        news_ops.ranking_with_average(ranking, scored), "ranking_average"))
     indexed_now = stage("index", lambda: stores.append_new_keys(
         scored.select(*INDEX_COLUMNS), f"{root}/article_index", "news_id",
-        known_keys=t.table("index_docs").where(F.col("index_name") == "news_articles")
+        known_keys=base.table("index_docs").where(F.col("index_name") == "news_articles")
         .select("doc_id")))
     digest_now = stage("digest", lambda: stores.append_missing_days(
         digest_ops.digest_rows(digest_ops.daily_digest(scored)), f"{root}/daily_news",
-        "news_date", known_days=t.table("daily_news").select("news_date")))
+        "news_date", known_days=base.table("daily_news").select("news_date")))
     return NewsRun(landed_now, landed, ranking, topics, scored, indexed_now, digest_now)
 
 
@@ -248,7 +247,7 @@ def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
     """The whole daily pipeline for a date range (see ``run_days``). Returns one row per day of
     the range. The stores live under ``root`` (a fresh run folder when not given); running again
     over the same root lands nothing, stores nothing new and leaves every table as it was."""
-    done = run_days(spark, folder, start, end, root or run_folder(spark, "daily_news_run"))
+    done = run_days(Tables(spark, folder), start, end, root or run_folder(spark, "daily_news_run"))
     days = landing.calendar(spark, start, end)
     landed_days = done.landed.select(F.col("landed_date").alias("date")).distinct().withColumn(
         "landed", F.lit(True))
@@ -266,7 +265,7 @@ def one_day_news_run(spark: SparkSession, folder: str, day: str = "2024-03-29",
                      root: str | None = None) -> DataFrame:
     """The daily pipeline for one day on top of what earlier runs under ``root`` stored. Returns
     one row: what the day holds, and what this run added to the landing, index and digest."""
-    done = run_days(spark, folder, day, day, root or run_folder(spark, "one_day_news_run"))
+    done = run_days(Tables(spark, folder), day, day, root or run_folder(spark, "one_day_news_run"))
 
     def rows(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias(name))

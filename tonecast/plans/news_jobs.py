@@ -14,7 +14,7 @@ from tonecast.operators import quality
 from tonecast.operators import topics as topic_ops
 from tonecast.operators.landing import flatten_pages, missing_days
 from tonecast.plans.context import Tables
-from tonecast.session import run_folder
+from tonecast.session import run_folder, store_folder
 from tonecast.sources.stores import append_log, upsert_snapshot
 
 
@@ -30,11 +30,12 @@ def scan_landed_articles(spark: SparkSession, folder: str) -> DataFrame:
     return article_ops.flatten_articles(Tables(spark, folder).landed)
 
 
-def current_article_versions(spark: SparkSession, folder: str) -> DataFrame:
+def current_article_versions(spark: SparkSession, folder: str,
+                             root: str | None = None) -> DataFrame:
     """One current version per article id with its number of landings, upserted into the keyed
-    current-article table; returns that table."""
+    current-article table under ``root``; returns that table."""
     report = article_ops.current_version_report(Tables(spark, folder).landed)
-    return upsert_snapshot(report, run_folder(spark, "current_articles"), "id")
+    return upsert_snapshot(report, store_folder(spark, root, "current_articles"), "id")
 
 
 def articles_in_range(spark: SparkSession, folder: str, start: str = "2024-03-01",

@@ -10,8 +10,8 @@ from tonecast.operators import posts as post_ops
 from tonecast.operators import quality
 from tonecast.operators.topics import rank_words
 from tonecast.plans.context import Tables
-from tonecast.session import run_folder
-from tonecast.sources.stores import append_log
+from tonecast.session import store_folder
+from tonecast.sources.stores import append_missing
 
 
 def decode_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +52,13 @@ def post_language_mix(spark: SparkSession, folder: str) -> DataFrame:
     return post_ops.language_mix(Tables(spark, folder).table("raw_posts"))
 
 
-def post_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Live records that fail validation, with the first reason; also stored as a side
-    table."""
+def post_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Live records that fail validation, with the first reason. Those that the quarantine table
+    lacks are stored there and returned."""
     t = Tables(spark, folder)
     failing = quality.post_quarantine(t.live_messages)
-    return append_log(failing, run_folder(spark, "post_quarantine"))
+    return append_missing(failing, store_folder(spark, root, "post_quarantine"),
+                          ["partition", "offset"])
 
 
 def post_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,13 +135,14 @@ def post_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return activity.hourly_trend(Tables(spark, folder).scored_posts)
 
 
-def topic_post_producer(spark: SparkSession, folder: str) -> DataFrame:
+def topic_post_producer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish each English raw post carrying its day's topic, flattened with its author's
     fields, to the live and the archive topic. Offline the topics are folders of a message
-    table partitioned by topic; returns what was published."""
+    table partitioned by topic. Publishes and returns the posts not published there before."""
     t = Tables(spark, folder)
     kept = post_ops.topic_raw_posts(t.table("raw_posts"), t.topics)
-    return append_log(post_ops.producer_messages(kept), run_folder(spark, "post_topics"))
+    return append_missing(post_ops.producer_messages(kept),
+                          store_folder(spark, root, "post_topics"), ["tweet_id"])
 
 
 def topic_post_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:

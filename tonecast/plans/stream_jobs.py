@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.plans.context import Tables
-from tonecast.session import run_folder
+from tonecast.session import run_folder, store_folder
+from tonecast.sources.stores import append_log
 from tonecast.sources.tables import read_stream
 from tonecast.streaming import consumers
 
 
-def _setup(spark: SparkSession, folder: str, name: str):
-    t = Tables(spark, folder)
-    root = run_folder(spark, name)
-    return t, root, consumers.message_stream(spark, folder)
+def _setup(spark: SparkSession, folder: str, name: str, root: str | None):
+    """The tables, the consumer's folder, which a later run with the same ``root`` continues, and
+    the messages."""
+    return (Tables(spark, folder), store_folder(spark, root, name),
+            consumers.message_stream(spark, folder))
 
 
-def post_index_stream(spark: SparkSession, folder: str) -> DataFrame:
+def post_index_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the post index consumer over the broker export; returns the records it stored."""
-    t, root, messages = _setup(spark, folder, "post_index")
+    t, root, messages = _setup(spark, folder, "post_index", root)
     known = (t.table("index_docs").where(F.col("index_name") == "post_records")
              .select("doc_id"))
     consumers.post_index_stream(messages, t.lexicon, known, f"{root}/index",
@@ -28,49 +30,49 @@ def post_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/index").select(*consumers.INDEX_COLUMNS)
 
 
-def post_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+def post_archive_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the archive consumer over the broker export; returns the archive."""
-    t, root, messages = _setup(spark, folder, "post_archive")
+    t, root, messages = _setup(spark, folder, "post_archive", root)
     consumers.post_archive_stream(messages, t.lexicon, f"{root}/archive", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/archive").select(*consumers.ARCHIVE_COLUMNS)
 
 
-def post_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+def post_trend_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the hourly trend stream; returns the trend it keeps."""
-    t, root, messages = _setup(spark, folder, "post_trend")
+    t, root, messages = _setup(spark, folder, "post_trend", root)
     consumers.post_trend_stream(messages, t.lexicon, f"{root}/trend", f"{root}/checkpoint")
     return consumers.post_trend(spark, f"{root}/trend")
 
 
-def post_trend_stream_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+def post_trend_stream_watermarked(spark: SparkSession, folder: str,
+                                  root: str | None = None) -> DataFrame:
     """Run the hourly trend stream with a two-hour watermark; returns the closed hours."""
-    t, root, messages = _setup(spark, folder, "post_trend_watermarked")
+    t, root, messages = _setup(spark, folder, "post_trend_watermarked", root)
     consumers.post_trend_stream_watermarked(messages, t.lexicon, f"{root}/trend",
                                             f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/trend").drop("batch")
 
 
-def republish_scored_posts(spark: SparkSession, folder: str) -> DataFrame:
+def republish_scored_posts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Republish scored live posts to the scored topic; returns what was published."""
-    t, root, messages = _setup(spark, folder, "scored_posts_topic")
+    t, root, messages = _setup(spark, folder, "scored_posts_topic", root)
     consumers.republish_scored_posts(messages, t.lexicon, "parquet",
                                      {"path": f"{root}/topic"}, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/topic").drop("batch")
 
 
-def live_topic_post_counts(spark: SparkSession, folder: str) -> DataFrame:
+def live_topic_post_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Count live posts mentioning each day's topic on the stream; returns the counts."""
-    t, root, messages = _setup(spark, folder, "live_topic_counts")
+    t, root, messages = _setup(spark, folder, "live_topic_counts", root)
     # The topics are stored first, or every micro-batch would rank all articles again.
-    t.topics.write.parquet(f"{root}/topics")
-    topics = spark.read.schema(t.topics.schema).parquet(f"{root}/topics")
+    topics = append_log(t.topics, f"{root}/topics")
     consumers.live_topic_post_counts(messages, topics, f"{root}/counts", f"{root}/checkpoint")
     return consumers.topic_post_counts(spark, f"{root}/counts")
 
 
-def author_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def author_burst_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Alert on authors with 20 or more posts in a ten-minute window; returns the alerts."""
-    t, root, messages = _setup(spark, folder, "author_bursts")
+    t, root, messages = _setup(spark, folder, "author_bursts", root)
     consumers.author_burst_alerts(messages, f"{root}/alerts", f"{root}/checkpoint")
     return consumers.standing_alerts(spark, f"{root}/alerts")
 
@@ -86,9 +88,7 @@ def live_post_run(spark: SparkSession, folder: str, root: str | None = None) ->
     root = root or run_folder(spark, "live_posts")
     checkpoints = f"{root}/checkpoints"
     # Stored first, or every micro-batch would rank all articles again.
-    topic_folder = run_folder(spark, "topics")
-    t.topics.write.parquet(topic_folder)
-    topics = spark.read.schema(t.topics.schema).parquet(topic_folder)
+    topics = append_log(t.topics, f"{root}/topics")
     known = (t.table("index_docs").where(F.col("index_name") == "post_records")
              .select(F.col("doc_id").alias("tweet_id")))
 

@@ -3,10 +3,11 @@ append-only logs. All of them are re-run safe."""
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,16 +24,40 @@ def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -
         raise
 
 
-def overwrite_days(df: DataFrame, path: str, day_col: str = "date",
-                   fmt: str = "parquet") -> DataFrame:
+def _day_files(spark: SparkSession, path: str, fmt: str, schema: StructType, day_col: str,
+               days: Column | str) -> dict:
+    """A file of every stored day that has rows, of those that ``days`` chooses."""
+    try:
+        stored = spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    files = stored.where(days).groupBy(day_col).agg(F.min("_metadata.file_path"))
+    return dict(map(tuple, files.collect()))
+
+
+def overwrite_days(df: DataFrame, path: str, day_col: str = "date", fmt: str = "parquet",
+                   computed: Column | str | None = None) -> DataFrame:
     """Write ``df`` filed by ``day_col`` (Parquet, or JSON lines with ``fmt='json'``),
-    replacing only the days present in ``df``; other days stay as they are. Returns the stored
-    table."""
+    replacing the days present in ``df``. Returns the stored table.
+
+    ``computed`` is a condition on ``day_col`` for the days that ``df`` answers for: a stored day
+    among them that ``df`` has no rows of is emptied. All other days stay as they are."""
+    spark = df.sparkSession
+    before = {} if computed is None else _day_files(spark, path, fmt, df.schema, day_col, computed)
     # Rows are gathered by day before the write, and a large day is split over several tasks.
     (df.hint("rebalance", day_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).format(fmt).save(path))
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    if before:
+        # A day that was written has new files. There are no more days than the calendar has.
+        now = _day_files(spark, path, fmt, df.schema, day_col, computed)
+        nothing = spark.createDataFrame([], df.drop(day_col).schema)
+        for day in (day for day, file in before.items() if now.get(day) == file):
+            folder = f"{day_col}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+            nothing.write.mode("overwrite").format(fmt).save(f"{path}/{folder}")
+    return spark.read.schema(df.schema).format(fmt).load(path)
 
 
 def append_log(df: DataFrame, path: str, batch_id: str | None = None,
@@ -87,11 +112,23 @@ def append_new_keys(df: DataFrame, path: str, key: str, order_by: list | None =
     return append_log(rows, path, batch)
 
 
+def append_missing(df: DataFrame, path: str, keys: list[str],
+                   known: DataFrame | None = None) -> DataFrame:
+    """Append all rows whose ``keys`` are neither stored here nor listed in ``known``, repeated ones
+    included; returns the rows appended. A null is like any other value."""
+    for listed in (try_read(df.sparkSession, path), known):
+        if listed is not None:
+            there = listed.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            df = df.join(there, functools.reduce(Column.__and__, same), "left_anti")
+    return append_log(df, path)
+
+
 def append_missing_days(df: DataFrame, path: str, day_col: str,
                         known_days: DataFrame | None = None) -> DataFrame:
-    """Append the rows of days the table lacks (stored here or listed in ``known_days``);
+    """Append the rows of days the table lacks (neither stored here nor listed in ``known_days``);
     returns the rows appended."""
-    return append_new_keys(df, path, day_col, known_keys=known_days)
+    return append_missing(df, path, [day_col], known_days)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
