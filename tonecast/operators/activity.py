@@ -133,6 +133,26 @@ def author_bursts(posts: DataFrame, min_posts: int = 20, width: str = "10 minute
             .select("user_id", F.col("w.start").alias("window_start"), "posts"))
 
 
+def induced_lexicon(scored_posts: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The tone of words that the lexicon lacks, learned from the posts they appear in.
+
+    Per word: the positive and negative posts that have it, and ``polarity`` in [-1, 1], by the
+    shares of all positive and all negative posts that these are."""
+    toned = scored_posts.where(F.col("sentiment") != 0).select(
+        (F.col("sentiment") > 0).alias("positive"), "tokens")
+    # One row; an empty side counts as one post, as its share is 0 anyway.
+    totals = toned.agg(F.greatest(F.count_if("positive"), F.lit(1)).alias("all_positive"),
+                       F.greatest(F.count_if(~F.col("positive")), F.lit(1)).alias("all_negative"))
+    words = (toned.select("positive", F.explode(F.array_distinct("tokens")).alias("word"))
+             .groupBy("word").agg(F.count_if("positive").alias("positive_posts"),
+                                  F.count_if(~F.col("positive")).alias("negative_posts"))
+             .join(lexicon.select("word").unionByName(topic_ops.stop_word_set(stop_words)), "word", "left_anti"))
+    p = F.col("positive_posts") / F.col("all_positive")
+    n = F.col("negative_posts") / F.col("all_negative")
+    return words.join(F.broadcast(totals)).select("word", "positive_posts", "negative_posts",
+                                                  ((p - n) / (p + n)).alias("polarity"))
+
+
 def hourly_trend(posts: DataFrame) -> DataFrame:
     """Per UTC hour holding a post: post count and mean non-null score."""
     return (posts.where(F.col("event_ts").isNotNull())

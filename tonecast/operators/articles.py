@@ -69,6 +69,23 @@ def articles_of_days(landed: DataFrame, days: Column) -> DataFrame:
     return article_table(landed.join(ids, "id", "left_semi")).where(days)
 
 
+def days_changed_since(landed: DataFrame, since: str) -> DataFrame:
+    """The days whose current articles changed in anything but ``landed_date`` by what landed from
+    ``since`` on. Only articles with such a landing are compared."""
+    late = F.col("landed_date") >= F.lit(since).cast("date")
+    ids = landed.where(late).select("id").distinct()
+    touched = landed.join(ids, "id", "left_semi")
+    content = F.struct(*[c for c in landed.columns if c not in ("id", "landed_date")])
+    order = F.struct("landed_date", "fields.bodyText")
+    versions = touched.groupBy("id").agg(
+        F.max_by(content, order).alias("new"),
+        F.max_by(F.when(~late, content), F.when(~late, order)).alias("old"))
+    day = F.explode(F.array(*[utc_date(iso_instant(f"{v}.webPublicationDate"))
+                              for v in ("old", "new")])).alias("date")
+    return (versions.where(~F.col("new").eqNullSafe(F.col("old"))).select(day)
+            .where(F.col("date").isNotNull()).distinct())
+
+
 def dated_articles(landed: DataFrame) -> DataFrame:
     """Current articles with a publication day; an unparseable date drops the article."""
     return article_table(landed).where(F.col("date").isNotNull())

@@ -115,6 +115,31 @@ def topic_streaks(topics: DataFrame) -> DataFrame:
             .drop("_island"))
 
 
+def trending_words(counts: DataFrame, days: int = 28, least: float = 10.83) -> DataFrame:
+    """Per day: the non-stop words used unusually often against the ``days`` days before, ranked by
+    how unlikely that is by chance (log-likelihood ratio; 10.83 is once in 1,000).
+
+    A word has one row per day, so its window is bounded by the calendar, and a day's ranking holds
+    only the words that stand out."""
+    day = F.unix_date("date")
+    back = Window.orderBy(day).rangeBetween(-days, -1)
+    # One row per day.
+    totals = (counts.groupBy("date").agg(F.sum("count").alias("all_now"))
+              .withColumn("all_before", F.sum("all_now").over(back)))
+    a, b = F.col("count"), F.col("background_count")
+    c, d = F.col("all_now"), F.col("all_before")
+    expected = (a + b) / (c + d)
+    ratio = 2 * (a * F.ln(a / (c * expected))
+                 + F.when(b > 0, b * F.ln(F.greatest(b, F.lit(1)) / (d * expected))).otherwise(0.0))
+    of_word = Window.partitionBy("word").orderBy(day).rangeBetween(-days, -1)
+    hot = (counts.withColumn("background_count", F.coalesce(F.sum("count").over(of_word), F.lit(0)))
+           .join(F.broadcast(totals), "date").where(d > 0)
+           .withColumn("unusualness", ratio)
+           .where((a * d > b * c) & (F.col("unusualness") > least)))
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("unusualness"), "word"))
+    return hot.select("date", "word", "count", "background_count", "unusualness", rank.alias("rank"))
+
+
 def topic_restatements(landed: DataFrame, stop_words: DataFrame) -> DataFrame:
     """How each day's topic changed as articles landed late or were revised: one row per day and
     ``landed_date`` at which the topic became another one, with the one before.

@@ -242,6 +242,44 @@ def run_days(base: Tables, start: str, end: str, root: str) -> NewsRun:
     return NewsRun(landed_now, landed, ranking, topics, scored, indexed_now, digest_now)
 
 
+def late_landing_run(spark: SparkSession, folder: str, since: str = "2024-03-27",
+                     root: str | None = None) -> DataFrame:
+    """Take up late and revised articles: redo topic, scores and averages of the days that landings
+    from ``since`` on have changed, and replace these days in the stores under ``root``, which may be
+    those of a daily run. Returns a row per such day, with what it was before."""
+    t = Tables(spark, folder)
+    root = root or run_folder(spark, "late_landing_run")
+    changed = [row["date"] for row in article_ops.days_changed_since(t.landed, since).collect()]
+    chosen = F.col("date").isin(changed)   # no more days than the calendar has
+
+    def redone(landed: DataFrame, names: dict[str, str], store) -> DataFrame:
+        """Rank and score the chosen days of one state of the articles, and sum them up."""
+        articles = stores.append_log(article_ops.articles_of_days(landed, chosen),
+                                     run_folder(spark, "articles_of_days"))
+        ranking = store(rank_words(news_ops.topic_counts(articles, t.stop_words))
+                        .select("date", "word", "count", "rank"), "word_ranking")
+        topics = news_ops.ranked_topics(ranking)
+        scored = store(news_ops.scored_topic_articles(articles, topics, t.lexicon)
+                       .select(*SCORED_ARTICLE_COLUMNS), "scored_articles")
+        store(news_ops.ranking_with_average(ranking, scored), "ranking_average")
+        count = articles.groupBy("date").agg(F.count(F.lit(1)).alias("articles"))
+        return (count.join(news_ops.news_kpi(topics, scored).drop("count"), "date", "left")
+                .select("date", *[F.col(c).alias(name) for c, name in names.items()]))
+
+    now = redone(t.landed, {"articles": "articles", "daily_top_word": "daily_top_word",
+                            "average_sentiment": "average_sentiment"},
+                 lambda df, name: stores.overwrite_days(df, f"{root}/{name}", computed=chosen)
+                 .where(chosen))
+    before = redone(t.landed.where(F.col("landed_date") < F.lit(since).cast("date")),
+                    {"articles": "previous_articles", "daily_top_word": "previous_top_word",
+                     "average_sentiment": "previous_average"}, lambda df, name: df)
+    days = spark.createDataFrame([(day,) for day in changed], "date date")
+    return days.join(now, "date", "left").join(before, "date", "left").select(
+        "date", F.coalesce("articles", F.lit(0)).alias("articles"), "daily_top_word",
+        "average_sentiment", F.coalesce("previous_articles", F.lit(0)).alias("previous_articles"),
+        "previous_top_word", "previous_average")
+
+
 def daily_news_run(spark: SparkSession, folder: str, start: str = "2024-02-26",
                    end: str = "2024-04-25", root: str | None = None) -> DataFrame:
     """The whole daily pipeline for a date range (see ``run_days``). Returns one row per day of

@@ -10,7 +10,7 @@ from tonecast.functions.text import word_tokens
 from tonecast.operators import articles as article_ops
 from tonecast.operators import digest as digest_ops
 from tonecast.operators import news as news_ops
-from tonecast.operators import quality
+from tonecast.operators import quality, search
 from tonecast.operators import topics as topic_ops
 from tonecast.operators.landing import flatten_pages, missing_days
 from tonecast.plans.context import Tables
@@ -87,6 +87,19 @@ def daily_top_word(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).topics
 
 
+def article_search(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The ten articles of any day that best match each day's three top words, from a word index
+    stored under ``root``."""
+    t = Tables(spark, folder)
+    index = search.store_word_index(t.dated_articles, store_folder(spark, root, "word_index"))
+    return search.search(index, search.day_queries(index, t.stop_words))
+
+
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each day's news that are used unusually often against the 28 days before."""
+    return topic_ops.trending_words(Tables(spark, folder).topic_counts)
+
+
 def topic_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """When late or revised articles changed a day's topic. Posts are collected on the topic known
     at the time, so a later change means that they followed another word."""

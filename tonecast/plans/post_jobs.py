@@ -171,3 +171,9 @@ def stored_record_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.stored_record_audit(t.table("index_docs"), t.articles, t.distinct_posts,
                                        t.lexicon)
+
+
+def induced_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """The tone of words that the lexicon lacks, learned from the posts they appear in."""
+    t = Tables(spark, folder)
+    return activity.induced_lexicon(t.scored_posts, t.lexicon, t.stop_words)

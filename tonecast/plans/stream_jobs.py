@@ -77,6 +77,15 @@ def author_burst_alerts(spark: SparkSession, folder: str, root: str | None = Non
     return consumers.standing_alerts(spark, f"{root}/alerts")
 
 
+def unarchived_posts_stream(spark: SparkSession, folder: str,
+                            root: str | None = None) -> DataFrame:
+    """Follow the live and the archive topic; returns the live posts that never reached the
+    archive."""
+    _, root, messages = _setup(spark, folder, "unarchived_posts", root)
+    consumers.unarchived_posts_stream(messages, f"{root}/posts", f"{root}/checkpoint")
+    return consumers.unarchived_posts(spark, f"{root}/posts")
+
+
 def live_post_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The live side from end to end, each step a stream: publish the raw posts on their day's
     topic, consume them again, score them, and fill the archive and the post index.
