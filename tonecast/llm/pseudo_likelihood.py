@@ -1,11 +1,13 @@
 """Masked pseudo-likelihood of texts under a small network that sees both sides of a word.
 
 Every word in turn is hidden and predicted from the two words on either side; the sum of the log
-probabilities scores the text. The neighbours are hashed; the words predicted are all those of the
-corpus. They are put in classes with about equal parts of the corpus, so frequent words have one of
-their own. The network chooses the class and then the word: it halves the class again and again,
-each time by the words' counts and by what the neighbours say, until one word is left. Words met
-only once, of whose neighbours nothing can be learned, stay together and have equal shares.
+probabilities scores the text. A word's probability is its share of the corpus, raised or lowered by
+what the neighbours say about its cell. Cells form a square table: a word's row tells how frequent it
+is, with about equal parts of the corpus in each row, and its column is a hash. The network has a
+factor for every row and every column, so all words together are normalised by one small product.
+
+All words of the corpus are counted, and each has its own share if that is not tiny. The others
+divide up what is left by their spelling, of which pairs of letters tell the probability.
 
 Every document trains the model: a first model from a small sample goes to all tasks, each trains
 it further on its documents, and the results are averaged, weighted by words.
@@ -25,21 +27,20 @@ from tonecast.llm.tables import map_rows, map_texts, stored
 
 # Hashed neighbours; 0 stands for what lies beyond the text's ends.
 BUCKETS = 1 << 13
-CLASSES = 64
-# Vectors that the halvings of all classes share, by hash.
-HALVINGS = 1 << 15
-# Units of the hidden layer that the halvings read.
-READ = 8
+# Rows and columns of the table of cells.
+CELLS = 32
 SIZE = 8
-HIDDEN = 32
+HIDDEN = 16
 NEIGHBOURS = (-2, -1, 1, 2)
 EDGE = max(NEIGHBOURS)
 # Words predicted at a time.
-BLOCK = 1 << 13
+BLOCK = 1 << 12
 RATE = 0.05
 # Words counted at a time, and parameters that are averaged together.
 COUNTED = 1 << 22
 PART = 1 << 12
+# A word is listed if it is at least one in so many, so there are no more of them than that.
+LISTED = 2_000_000
 
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 WEIGHTS = np.random.default_rng(11).integers(1, 1 << 64, 1 << 12, np.uint64) | np.uint64(1)
@@ -60,138 +61,115 @@ def word_keys(text: str | None) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
 
 
+def letters(text: str | None) -> np.ndarray:
+    """The text's bytes as counted in pairs: A to Z in lower case, white space all alike, and some of
+    it around the text."""
+    raw = np.frombuffer(f" {text or ''} ".encode().lower(), np.uint8)
+    return np.where(BLANK[raw], np.uint8(32), raw)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words of the corpus by falling count, and last a place for all that were met once; a word
-    that the corpus lacks counts as one more of those. ``keys`` are sorted, ``places`` are theirs; ``below[i]`` is the count
-    of all words before place ``i``, and class ``c`` starts at place ``starts[c]``."""
+    """The listed words of the corpus. ``keys`` are sorted; ``log_shares`` and ``rows`` are theirs, and
+    at the end those of all other words together. ``cells`` has each cell's share of the corpus, and
+    ``pairs[a, b]`` the log probability that letter ``b`` follows ``a`` in a word."""
 
     keys: np.ndarray
-    places: np.ndarray
-    below: np.ndarray
-    starts: np.ndarray
+    log_shares: np.ndarray
+    rows: np.ndarray
+    cells: np.ndarray
+    pairs: np.ndarray
 
     @staticmethod
-    def of(keys: np.ndarray, counts: np.ndarray, once: int) -> Vocabulary:
-        """From the words met more than once and the number of the others."""
-        by_count = np.lexsort((keys, -counts))
-        by_key = np.argsort(keys[by_count])
-        below = np.concatenate(([0], np.cumsum(counts[by_count]), [counts.sum() + once + 1])).astype(float)
-        word_class = (below[:-1] / below[-1] * CLASSES).astype(np.int64)
-        return Vocabulary(np.append(keys[by_count][by_key], np.uint64((1 << 64) - 1)),
-                          np.append(by_key, len(keys)).astype(np.int32), below,
-                          np.searchsorted(word_class, np.arange(CLASSES + 1)))
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words' places and classes."""
+    def of(keys: np.ndarray, counts: np.ndarray, rest: int, pairs: np.ndarray) -> Vocabulary:
+        """From the listed words, the number of all others, and counts of letter pairs. A word that
+        the corpus lacks counts as one more of the others."""
+        shares = np.append(counts, rest + 1) / (counts.sum() + rest + 1)
+        by_count = np.append(np.lexsort((keys, -counts)), len(keys))
+        rows = np.zeros(len(shares), np.int64)
+        rows[by_count] = np.concatenate(([0], np.cumsum(shares[by_count])))[:-1] * CELLS
+        cells = np.zeros((CELLS, CELLS))
+        np.add.at(cells, (rows[:-1], column(keys)), shares[:-1])
+        cells[rows[-1]] += shares[-1] / CELLS
+        by_key = np.append(np.argsort(keys), len(keys))
+        likely = pairs + 0.01
+        return Vocabulary(np.append(keys[by_key[:-1]], np.uint64((1 << 64) - 1)),
+                          np.log(shares[by_key]), rows[by_key], cells.astype(np.float32),
+                          np.log(likely / likely.sum(axis=1, keepdims=True)))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The words' places; the last one is that of words which aren't listed."""
         at = np.searchsorted(self.keys, keys)
-        places = np.where(self.keys[at] == keys, self.places[at], len(self.keys) - 1)
-        return places, np.searchsorted(self.starts, places, "right") - 1
-
-    def log_share(self, places: np.ndarray) -> np.ndarray:
-        """The log of a word's share of its place."""
-        return np.where(places == len(self.keys) - 1, -np.log(self.below[-1] - self.below[-2]), 0)
-
-    def halvings(self, places: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The steps from the words' classes to the words: the word's number, the step's vector,
-        whether the word is in the second half, and the log odds of that by counts alone."""
-        rows, low, high = np.arange(len(places)), self.starts[classes], self.starts[classes + 1]
-        steps = []
-        while True:
-            more = high - low > 1
-            rows, places, low, high = rows[more], places[more], low[more], high[more]
-            middle = (low + high) >> 1
-            second, split = places >= middle, self.below[middle]
-            odds = np.log(((self.below[high] - split) / (split - self.below[low])).astype(np.float32))
-            vector = (middle * 0x9E3779B1 >> 15) % HALVINGS
-            steps.append((rows, vector.astype(np.uint16), second, odds))
-            if not len(rows):
-                return tuple(map(np.concatenate, zip(*steps)))
-            low, high = np.where(second, middle, low), np.where(second, high, middle)
+        return np.where(self.keys[at] == keys, at, len(self.keys) - 1)
+
+    def spelling(self, text: str | None) -> np.ndarray:
+        """The log probability of every word's letters, given that it isn't listed."""
+        codes = letters(text)
+        steps = np.concatenate(([0.0], np.cumsum(self.pairs[codes[:-1], codes[1:]])))
+        edges = np.flatnonzero(np.diff((codes != 32).astype(np.int8)))
+        # From the blank before a word to the blank after it.
+        return steps[edges[1::2] + 1] - steps[edges[::2]]
+
+
+def column(keys: np.ndarray) -> np.ndarray:
+    return ((keys >> np.uint64(20)) % np.uint64(CELLS)).astype(np.int64)
 
 
 class Network:
-    """Neighbours' embeddings and a hidden layer, which a softmax over classes and the halvings of
-    the classes read."""
+    """Neighbours' embeddings and a hidden layer, from which the factors of rows and columns come."""
 
     def __init__(self, parameters: np.ndarray | None = None) -> None:
-        shapes = [(BUCKETS, SIZE), (len(NEIGHBOURS) * SIZE, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES),
-                  (CLASSES,), (HALVINGS, READ)]
+        shapes = [(BUCKETS, SIZE), (len(NEIGHBOURS) * SIZE, HIDDEN), (HIDDEN,), (HIDDEN, CELLS),
+                  (CELLS,), (HIDDEN, CELLS), (CELLS,)]
         sizes = [int(np.prod(shape)) for shape in shapes]
         if parameters is None:
             parameters = np.random.default_rng(5).normal(0, 0.1, sum(sizes))
-            parameters[-sizes[-1]:] = 0  # by counts alone, until something is learned
+            parameters[sum(sizes[:3]):] = 0  # by counts alone, until something is learned
         self.parameters = parameters.astype(np.float32)
         parts = np.split(self.parameters, np.cumsum(sizes)[:-1])
-        *self.layers, self.halves = [part.reshape(shape) for part, shape in zip(parts, shapes)]
-        self.squares = [np.full(shape, 1e-4, np.float32) for shape in shapes[:-1]]
-        # Most halvings are met rarely and learn at a faster pace.
-        self.half_squares = np.full(shapes[-1], 1e-8, np.float32)
+        self.layers = [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        self.squares = [np.full(shape, 1e-4, np.float32) for shape in shapes]
 
-    @staticmethod
-    def untrained(vocabulary: Vocabulary) -> Network:
-        """A first network, in which classes without words have no probability."""
-        network = Network()
-        network.layers[-1][np.diff(vocabulary.starts) == 0] = -50
-        return network
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        vectors, inner, shift, outer, bias = self.layers
+    def forward(self, around: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The neighbours' vectors, the hidden layer, the log factors of rows and columns, the parts
+        that rows and columns have in the sum over all words, and the log of that sum."""
+        vectors, inner, shift, by_row, row_bias, by_column, column_bias = self.layers
         seen = vectors[around].reshape(-1, len(inner))
         hidden = np.tanh(seen @ inner + shift)
-        logits = hidden @ outer + bias
-        logits -= logits.max()
-        return seen, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def log_p(self, around: np.ndarray, vocabulary: Vocabulary, keys: np.ndarray) -> np.ndarray:
-        """Log probabilities of words between their neighbours."""
-        places, classes = vocabulary.find(keys)
-        _, hidden, log_p = self.forward(around)
-        rows, vector, second, odds = vocabulary.halvings(places, classes)
-        odds += np.einsum("ij,ij->i", hidden[:, :READ][rows], self.halves[vector])
-        steps = -np.log1p(np.exp(np.minimum(np.where(second, -odds, odds), np.float32(80))))
-        return (log_p[np.arange(len(keys)), classes] + np.bincount(rows, steps, len(keys))
-                + vocabulary.log_share(places))
+        row, col = hidden @ by_row + row_bias, hidden @ by_column + column_bias
+        rows, cols = np.exp(np.minimum(row, 30)), np.exp(np.minimum(col, 30))
+        of_rows = rows * (cols @ cells.T)
+        total = of_rows.sum(axis=1, keepdims=True)
+        return seen, hidden, row, col, of_rows / total, cols * (rows @ cells) / total, np.log(total)
+
+    def log_p(self, around: np.ndarray, vocabulary: Vocabulary, keys: np.ndarray,
+              places: np.ndarray) -> np.ndarray:
+        """Log probabilities of words between their neighbours; of words that aren't listed, that any
+        of them stands there."""
+        _, _, row, col, _, _, total = self.forward(around, vocabulary.cells)
+        each = np.arange(len(keys))
+        return (vocabulary.log_shares[places] + np.minimum(row[each, vocabulary.rows[places]], 30)
+                + np.minimum(col[each, column(keys)], 30) - total[:, 0])
 
     def learn(self, around: np.ndarray, vocabulary: Vocabulary, keys: np.ndarray) -> None:
         """One step of gradient descent, each parameter at a pace set by its past gradients."""
-        places, classes = vocabulary.find(keys)
-        _, inner, _, outer, _ = self.layers
-        seen, hidden, log_p = self.forward(around)
-        error = np.exp(log_p)
-        error[np.arange(len(classes)), classes] -= 1
-        error /= len(classes)
-        back = (error @ outer.T + self.learn_halvings(hidden, *vocabulary.halvings(places, classes))
-                ) * (1 - hidden ** 2)
+        _, inner, _, by_row, _, by_column, _ = self.layers
+        seen, hidden, _, _, row_error, col_error, _ = self.forward(around, vocabulary.cells)
+        each = np.arange(len(keys))
+        row_error[each, vocabulary.rows[vocabulary.find(keys)]] -= 1
+        col_error[each, column(keys)] -= 1
+        row_error /= len(keys)
+        col_error /= len(keys)
+        back = (row_error @ by_row.T + col_error @ by_column.T) * (1 - hidden ** 2)
         to_seen, words = (back @ inner.T).reshape(-1, SIZE), around.ravel()
         to_vectors = np.stack([np.bincount(words, to_seen[:, i], BUCKETS) for i in range(SIZE)],
                               axis=1).astype(np.float32)
-        steps = (to_vectors, seen.T @ back, back.sum(0), hidden.T @ error, error.sum(0))
+        steps = (to_vectors, seen.T @ back, back.sum(0), hidden.T @ row_error, row_error.sum(0),
+                 hidden.T @ col_error, col_error.sum(0))
         for layer, square, step in zip(self.layers, self.squares, steps):
             square += step ** 2
             layer -= RATE * step / np.sqrt(square)
 
-    def learn_halvings(self, hidden: np.ndarray, rows: np.ndarray, vector: np.ndarray,
-                       second: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        """The same step for the halvings; returns the gradient of the hidden layer."""
-        to_hidden = np.zeros_like(hidden)
-        if not len(rows):
-            return to_hidden
-        order = np.argsort(vector, kind="stable")
-        rows, vector, second, odds = rows[order], vector[order], second[order], odds[order]
-        read, halves = hidden[:, :READ][rows], self.halves[vector]
-        odds = odds + np.einsum("ij,ij->i", read, halves)
-        error = ((1 / (1 + np.exp(np.minimum(-odds, np.float32(80)))) - second) / len(hidden)).astype(np.float32)[:, None]
-        first = np.flatnonzero(np.diff(vector, prepend=-1))
-        step, met = np.add.reduceat(error * read, first), vector[first]
-        halves *= error
-        order = np.argsort(rows.astype(np.uint16), kind="stable")
-        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        to_hidden[rows[order][first], :READ] = np.add.reduceat(halves[order], first)
-        self.half_squares[met] += step ** 2
-        self.halves[met] -= RATE * step / np.sqrt(self.half_squares[met])
-        return to_hidden
-
 
 def windows(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of words with the hashed words around each."""
@@ -202,17 +180,18 @@ def windows(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield keys[at:at + BLOCK], padded[places[:, None] + np.array(NEIGHBOURS)]
 
 
-def gathered(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
-    """The texts' words in groups of about a block, so that short texts don't cost a step each."""
-    held, size = [], 0
+def gathered(texts: Iterable[str | None]) -> Iterator[tuple[list[str | None], list[np.ndarray]]]:
+    """Texts and their words in groups of about a block, so that short ones don't cost a step each."""
+    held, words, size = [], [], 0
     for text in texts:
-        held.append(word_keys(text))
-        size += len(held[-1])
+        held.append(text)
+        words.append(word_keys(text))
+        size += len(words[-1])
         if size >= BLOCK:
-            yield held
-            held, size = [], 0
+            yield held, words
+            held, words, size = [], [], 0
     if held:
-        yield held
+        yield held, words
 
 
 def spaced(group: list[np.ndarray]) -> np.ndarray:
@@ -224,7 +203,7 @@ def spaced(group: list[np.ndarray]) -> np.ndarray:
 def learn_texts(network: Network, vocabulary: Vocabulary, texts: Iterable[str | None]) -> int:
     """Train on texts; returns the number of words."""
     total = 0
-    for group in gathered(texts):
+    for _, group in gathered(texts):
         for keys, around in windows(spaced(group)):
             real = keys > 0
             if real.any():
@@ -233,30 +212,42 @@ def learn_texts(network: Network, vocabulary: Vocabulary, texts: Iterable[str |
     return total
 
 
-def corpus_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count the words of all documents."""
+def corpus_vocabulary(docs: DataFrame, listed: int = LISTED) -> Vocabulary:
+    """Count the words of all documents, and their pairs of letters. Words that make up one in
+    ``listed`` or more are listed, so what is gathered here is bounded."""
 
     def counted(held: list[np.ndarray]) -> Iterator[tuple]:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
         yield from zip(keys.view(np.int64).tolist(), counts.tolist())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        held, size = [], 0
+        held, size, pairs = [], 0, np.zeros(1 << 16, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                held.append(word_keys(text.as_py()))
+                text = text.as_py()
+                codes = letters(text).astype(np.int64)
+                pairs += np.bincount(codes[:-1] << 8 | codes[1:], minlength=1 << 16)
+                held.append(word_keys(text))
                 size += len(held[-1])
                 if size >= COUNTED:
                     yield from counted(held)
                     held, size = [], 0
         if size:
             yield from counted(held)
-
-    words = stored(map_rows(docs.select("text"), rows, "word bigint, n bigint")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    counts = words.where("n > 1").toArrow()
-    return Vocabulary.of(counts["word"].to_numpy().view(np.uint64), counts["n"].to_numpy(),
-                         words.where("n = 1").count())
+        # Words have odd keys, so even ones are free for the pairs.
+        yield from ((2 * int(pair), int(pairs[pair])) for pair in np.flatnonzero(pairs))
+
+    counts = stored(map_rows(docs.select("text"), rows, "word bigint, n bigint")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    words, pairs = counts.where("word % 2 <> 0"), np.zeros(1 << 16)
+    for pair, n in counts.where("word % 2 = 0").collect():
+        pairs[pair // 2] = n
+    pairs = pairs.reshape(256, 256)
+    pairs[32, 32] = 0  # no word is empty
+    total = words.agg(F.sum("n")).first()[0] or 0
+    chosen = words.where(F.col("n") * listed >= total).toArrow()
+    n = chosen["n"].to_numpy()
+    return Vocabulary.of(chosen["word"].to_numpy().view(np.uint64), n, total - int(n.sum()), pairs)
 
 
 @dataclass(frozen=True)
@@ -266,25 +257,30 @@ class WordModel:
 
     def score(self, texts: Iterable[str | None]) -> Iterator[tuple[int, float]]:
         """Each text's number of words and the sum of their log probabilities."""
-        network = Network(self.parameters)
-        for group in gathered(texts):
-            parts = []
-            for keys, around in windows(spaced(group)):
-                real, log_p = keys > 0, np.zeros(len(keys))
+        network, known = Network(self.parameters), self.vocabulary
+        for group, words in gathered(texts):
+            parts, unlisted = [], []
+            for keys, around in windows(spaced(words)):
+                real, log_p, places = keys > 0, np.zeros(len(keys)), known.find(keys)
                 if real.any():
-                    log_p[real] = network.log_p(around[real], self.vocabulary, keys[real])
+                    log_p[real] = network.log_p(around[real], known, keys[real], places[real])
                 parts.append(log_p)
-            # The gaps count nothing, so a text's sum runs to the start of the next.
-            starts = np.cumsum([0] + [len(keys) + EDGE for keys in group[:-1]])
-            sums = np.add.reduceat(np.concatenate(parts), starts, dtype=np.float64)
-            yield from ((len(keys), float(total)) for keys, total in zip(group, sums))
+                unlisted.append(real & (places == len(known.keys) - 1))
+            log_p, unlisted = np.concatenate(parts), np.concatenate(unlisted)
+            at = 0
+            for text, keys in zip(group, words):
+                total, rare = log_p[at:at + len(keys)].sum(), unlisted[at:at + len(keys)]
+                if rare.any():
+                    total += known.spelling(text)[rare].sum()
+                yield len(keys), float(total)
+                at += len(keys) + EDGE
 
 
 def train(docs: DataFrame, first_texts: int = 400) -> WordModel:
     """Fit the model to ``docs.text``. The first model sees ``first_texts`` texts at most; then
     every task goes once through all of its documents. Null texts have no words."""
     vocabulary = corpus_vocabulary(docs)
-    first = Network.untrained(vocabulary)
+    first = Network()
     sample = docs.select(F.substring("text", 1, 20_000).alias("text")).limit(first_texts)
     learn_texts(first, vocabulary, (r["text"] for r in sample.collect()))
     start = docs.sparkSession.sparkContext.broadcast((vocabulary, first.parameters))
