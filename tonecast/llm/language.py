@@ -3,13 +3,15 @@
 A text is the mean of the embeddings of its hashed subwords, runs of one to four letters within
 a word and its edges. Embeddings and softmax are trained together by stochastic gradient descent
 on a bounded sample of labelled texts. Part of that sample calibrates the probabilities, and the
-least probability at which a prediction is still accepted.
+least probability at which a prediction is still accepted. Texts in languages that were not learned
+may look likely, as some language always fits best; they are told by their subwords, which are rarer
+in every learned language than those of known texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ BUCKETS = 1 << 16
 SIZE = 16
 ORDERS = 4
 UNKNOWN = "und"
+# Subwords at which a text's familiarity is about as reliable as not.
+FEW = 200
 # Characters hashed at a time.
 BLOCK = 1 << 20
 
@@ -60,33 +64,45 @@ def subwords(plain: np.ndarray) -> Iterator[np.ndarray]:
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights[bucket]`` is a subword's embedding times the softmax's matrix, which gives the
-    same sums as the two layers apart."""
+    same sums as the two layers apart, and at the end the subword's familiarity: the log of its
+    share in the learned language that has it most. ``usual`` is the familiarity of known texts, and ``strangest`` how far below it a text may be."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
     least: float = 0.0
+    usual: float = 0.0
+    strangest: float = np.inf
 
-    def logits(self, text: str) -> np.ndarray | None:
-        """None for a text without letters."""
+    def read(self, text: str) -> tuple[np.ndarray, float, int] | None:
+        """The logits of the languages, the text's familiarity and its number of subwords. None for a
+        text without letters."""
         plain = letters(text)
         if not self.languages or not (plain != 32).any():
             return None
-        total, n = np.zeros(len(self.languages)), 0
+        total, n = np.zeros(len(self.languages) + 1), 0
         for buckets in subwords(plain):
             total += self.weights[buckets].sum(axis=0, dtype=np.float64)
             n += len(buckets)
-        return total / n + self.bias
+        *mean, familiar = total / n
+        return mean + self.bias, familiar, n
+
+    def strangeness(self, familiar: float, n: int) -> float:
+        """How far a text is from known ones; little is held against a short text."""
+        return (self.usual - familiar) * np.sqrt(n / (n + FEW))
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, calibrated probability, and whether it is high enough to be accepted."""
-        logits = self.logits(text or "")
-        if logits is None:
+        """Language, calibrated probability, and whether the text is accepted: the probability is high
+        enough, and the text is not too strange."""
+        found = self.read(text or "")
+        if found is None:
             return UNKNOWN, 0.0, False
+        logits, familiar, n = found
         p = softmax(logits / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] >= self.least)
+        return (self.languages[best], float(p[best]),
+                bool(p[best] >= self.least and self.strangeness(familiar, n) <= self.strangest))
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -103,7 +119,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.5,
     for text, label in zip(texts, labels):
         if buckets := [b for b in subwords(letters(text)) if len(b)]:
             ids, n = np.unique(np.concatenate(buckets), return_counts=True)
-            examples.append((text, languages.index(label), ids, (n / n.sum()).astype(np.float32)))
+            examples.append((text, languages.index(label), ids, (n / n.sum()).astype(np.float32), n))
     vectors = rng.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
     matrix = rng.normal(0, 0.1, (SIZE, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -112,7 +128,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.5,
     steps, step = epochs * max(1, len(trained)), 0
     for _ in range(epochs):
         for i in rng.permutation(trained):
-            _, label, ids, share = examples[i]
+            _, label, ids, share, _ = examples[i]
             pace = rate * (1 - step / steps)
             mean = share @ vectors[ids]
             error = softmax(mean @ matrix + bias)
@@ -122,18 +138,30 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.5,
             matrix -= pace * np.outer(mean, error)
             bias -= pace * error
             step += 1
-    model = LanguageModel(languages, vectors @ matrix, bias)
+    model = LanguageModel(languages, np.column_stack(
+        [vectors @ matrix, familiarity([examples[i] for i in trained], len(languages))]), bias)
     return calibrated(model, [examples[i][:2] for i in held])
 
 
+def familiarity(examples: list[tuple], languages: int) -> np.ndarray:
+    """The log of every subword's share in the language that has it most."""
+    counts = np.full((languages, BUCKETS), 0.5)
+    for _, label, ids, _, n in examples:
+        counts[label, ids] += n
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    return np.log(shares.max(axis=0, initial=0.5 / BUCKETS)).astype(np.float32)
+
+
 def calibrated(model: LanguageModel, held: list[tuple[str, int]]) -> LanguageModel:
     """Choose the temperature under which held-back labels are likeliest, counting one more right
     and one more wrong than there are, so that a faultless sample doesn't prove certainty.
     Predictions are refused when the best language is hardly likelier than a blind guess, or later
-    still if that would refuse over one in a thousand that are right; short and mixed texts stay."""
+    still if that would refuse over one in a thousand that are right; short and mixed texts stay.
+    So are texts whose subwords are, on average, over e times rarer than those of known texts, or
+    rarer than in the strangest known text and a fifth more."""
     if not held:
         return model
-    logits = np.array([model.logits(text) for text, _ in held])
+    logits, familiar, n = map(np.array, zip(*(model.read(text) for text, _ in held)))
     truth = np.array([label for _, label in held])
     rows = np.arange(len(held))
 
@@ -147,7 +175,8 @@ def calibrated(model: LanguageModel, held: list[tuple[str, int]]) -> LanguageMod
     p = softmax(logits / t)
     right = p.max(axis=1)[p.argmax(axis=1) == truth]
     least = min(1.25 / len(model.languages), float(np.quantile(right, 0.001))) if len(right) else 0.0
-    return LanguageModel(model.languages, model.weights, model.bias, float(t), least)
+    model = replace(model, temperature=float(t), least=least, usual=float(np.median(familiar)))
+    return replace(model, strangest=max(1.0, 1.2 * float(model.strangeness(familiar, n).max())))
 
 
 def train(labelled: DataFrame, per_language: int = 1000, chars: int = 4000) -> LanguageModel:
@@ -179,5 +208,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language the model accepts, all columns kept."""
+    """The documents whose language the model accepts, all columns kept. A model that was trained
+    without labels knows no language and can refuse none: all documents stay."""
+    if not model.languages:
+        return docs
     return docs.where(identify(docs, model)["accepted"])

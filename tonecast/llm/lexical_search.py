@@ -143,10 +143,11 @@ def search_part(docs: DataFrame, items: Broadcast, k: int) -> DataFrame:
     found = best_classes(classes, items, term_weights(classes, items, documents), k)
     found = stored(first_of_each(found, ["item"], [F.desc("score"), F.col("first_id")], k)
                    .drop("rank"), "best-classes")
-    # No ranking takes more than k documents of a class.
+    # No ranking takes more than k documents of a class. The hashes leave the classes that were found
+    # and hardly any other, so each task cuts them down before anything is shuffled.
     by_id = F.col("doc_id").asc_nulls_last()
-    members = first_of_each(bags.join(found.select(*same).distinct(), same).select(*same, "doc_id"),
-                            same, [by_id], k).drop("rank")
+    members = first_of_each(bags.join(found.select("print").distinct(), "print", "left_semi")
+                            .select(*same, "doc_id"), same, [by_id], k).drop("rank")
     ranked = first_of_each(found.join(members, same), ["item"], [F.desc("score"), by_id], k)
     # One row for each query, as sent to the workers.
     ids = docs.sparkSession.createDataFrame(

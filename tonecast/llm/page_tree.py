@@ -14,8 +14,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul".split())
-# Elements whose text is never shown as part of a page.
-UNSEEN = frozenset("head noscript object script select style svg template textarea title".split())
+# Elements whose text is never shown as part of a page. The head isn't one: it may lack its end, and
+# all that it holds is listed.
+UNSEEN = frozenset("noscript object script select style svg template textarea title".split())
 # A new one of these ends an open one.
 ENDS_ITSELF = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
                "td": ("td", "th"), "th": ("td", "th")}

@@ -45,16 +45,21 @@ class Rule:
         return mandatory_trigrams(self.pattern)
 
 
-# What follows a private key's first line: everything to its last line, which even the longest keys
-# have within so many characters. Where that is missing, the lines of base64, after the headers of
-# an encrypted key. Line breaks may be escaped, and lines quoted. A short line counts only as a
-# whole one right below the others, so that a word after an empty line stays.
+# What follows a private key's first line, and nothing else: headers, long lines of base64, one last
+# line that may be short, a checksum and the key's last line. Where that is missing, short lines count
+# only as whole ones right below the others, so that a word after an empty line stays. Line breaks may
+# be escaped, and lines quoted.
 KEY_GAP = r"""(?:\s|\\[nr]|["'+,>#*|])++"""
 KEY_NEXT = r"""(?=[\t\x20"'+,]*(?:[\r\n]|\\[nr]))(?!\s*?\n[^\S\n]*\n)""" + KEY_GAP
+KEY_HEADER = rf"{KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash):[^\n\\]*+"
+KEY_LONG = rf"{KEY_GAP}[A-Za-z0-9+/]{{40,}}+={{0,2}}"
+KEY_SUM = rf"(?:{KEY_GAP}=[A-Za-z0-9+/]{{4}}(?![A-Za-z0-9+/=]))?"
 KEY_BODY = (
-    r"(?:(?:(?!-----BEGIN )[\s\S]){0,16384}?-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:{KEY_GAP}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{KEY_GAP}[A-Za-z0-9+/]{{40,}}+={{0,2}}"
-    rf"""|{KEY_NEXT}[A-Za-z0-9+/]++={{0,2}}(?=[\t ]*(?:[\r\n\\"'<]|\Z)))*+)?""")
+    rf"(?:{KEY_HEADER})*+(?:"
+    rf"(?:{KEY_LONG})++(?:{KEY_GAP}[A-Za-z0-9+/]++={{0,2}})?{KEY_SUM}{KEY_GAP}"
+    r"-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{KEY_LONG}"
+    rf"""|{KEY_NEXT}[A-Za-z0-9+/]++={{0,2}}(?=[\t ]*(?:[\r\n\\"'<]|\Z)))*+{KEY_SUM})""")
 
 # Public formats of common credentials. The first three are general; the others are the fixed
 # prefixes that issuers publish so that scanners can find their keys.
@@ -63,7 +68,7 @@ RULES = (
                    r"""([A-Za-z0-9+/_.=-]+)""", group=2, least=8, any_case=True),
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----" + KEY_BODY),
     Rule("repository", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud", r"AIza[A-Za-z0-9_-]{35}"),
