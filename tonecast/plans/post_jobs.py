@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonecast.operators import activity
 from tonecast.operators import posts as post_ops
-from tonecast.operators import quality
+from tonecast.operators import post_copies, quality
 from tonecast.operators.topics import rank_words
 from tonecast.plans.context import Tables
 from tonecast.session import store_folder
@@ -177,3 +177,8 @@ def induced_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """The tone of words that the lexicon lacks, learned from the posts they appear in."""
     t = Tables(spark, folder)
     return activity.induced_lexicon(t.scored_posts, t.lexicon, t.stop_words)
+
+
+def post_tone_without_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily post tone, plain and with near-identical posts counted once."""
+    return post_copies.tone_without_copies(Tables(spark, folder).scored_posts)
