@@ -133,6 +133,37 @@ def author_bursts(posts: DataFrame, min_posts: int = 20, width: str = "10 minute
             .select("user_id", F.col("w.start").alias("window_start"), "posts"))
 
 
+def author_sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The sittings of every author and how the tone develops within them.
+
+    A sitting is a run of posts, each less than ``gap_minutes`` after the one before. Per sitting:
+    its first and last time, its posts, their mean score and that of its first and last post
+    (equal times by post id), and the change between these two. Posts without an author or a time
+    are left out."""
+    gap = 60 * gap_minutes
+    # Posts in the same slot of the clock belong to one sitting anyway. They collapse before the
+    # shuffle, so the window sees at most one row per slot of an author who posts all day.
+    post = F.struct("event_ts", "tweet_id", "sentiment")
+    slots = (posts.where("user_id is not null and event_ts is not null")
+             .groupBy("user_id", F.floor(F.unix_seconds("event_ts") / gap).alias("slot"))
+             .agg(F.min(post).alias("first"), F.max(post).alias("last"),
+                  F.count(F.lit(1)).alias("posts"), F.count("sentiment").alias("scored"),
+                  F.sum("sentiment").alias("total")))
+    w = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_seconds("first.event_ts") - F.unix_seconds(F.lag("last.event_ts").over(w))
+    return (slots.withColumn("starts", F.coalesce(pause >= gap, F.lit(True)).cast("int"))
+            .withColumn("session", F.sum("starts").over(w))
+            .groupBy("user_id", "session")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.sum("posts").alias("posts"),
+                 F.try_divide(F.sum("total"), F.sum("scored")).alias("average_sentiment"))
+            .select("user_id", F.col("first.event_ts").alias("started_at"),
+                    F.col("last.event_ts").alias("ended_at"), "posts", "average_sentiment",
+                    F.col("first.sentiment").alias("first_sentiment"),
+                    F.col("last.sentiment").alias("last_sentiment"),
+                    (F.col("last.sentiment") - F.col("first.sentiment")).alias("tone_change")))
+
+
 def induced_lexicon(scored_posts: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The tone of words that the lexicon lacks, learned from the posts they appear in.
 

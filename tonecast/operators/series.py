@@ -129,3 +129,32 @@ def lead_regression(news: DataFrame, posts: DataFrame, min_days: int = 3) -> Dat
         F.when(ok, slope).alias("slope"),
         F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(ok, r2).alias("r_squared"))
+
+
+def tone_shifts(news: DataFrame, posts: DataFrame, days: int = 7,
+                min_score: float = 3.0) -> DataFrame:
+    """Per medium and day: the tone before and after, and whether it ``shifted`` there for good.
+
+    The daily averages of the ``days`` days before a day are compared with those from it on
+    (missing days skipped; days with fewer than three on either side are left out). ``score`` is
+    the difference of their means in standard errors. A shift scores ``min_score`` or more in
+    either direction and more than any day less than ``days`` away; of equal ones the first
+    counts."""
+    both = (by_medium(news, posts).where(F.col("average_sentiment").isNotNull())
+            .withColumn("_day", F.unix_date("date")))
+    w = Window.partitionBy("medium").orderBy("_day")
+    sides = {"before": w.rangeBetween(-days, -1), "after": w.rangeBetween(0, days - 1)}
+    for side, frame in sides.items():
+        n = F.count(F.lit(1)).over(frame)
+        both = (both.withColumn(side, F.avg("average_sentiment").over(frame))
+                .withColumn(f"_error_{side}", F.when(
+                    n >= 3, F.var_samp("average_sentiment").over(frame) / n)))
+    # The lower bound keeps the score finite where both sides are constant.
+    error = F.greatest(F.sqrt(F.col("_error_before") + F.col("_error_after")), F.lit(1e-6))
+    place = F.struct(F.abs("score"), -F.col("_day"))
+    return (both.withColumn("shift", F.col("after") - F.col("before"))
+            .where("_error_before is not null and _error_after is not null")
+            .withColumn("score", F.col("shift") / error)
+            .withColumn("shifted", (F.abs("score") >= min_score)
+                        & (F.max(place).over(w.rangeBetween(1 - days, days - 1)) == place))
+            .select("medium", "date", "before", "after", "shift", "score", "shifted"))

@@ -182,3 +182,8 @@ def induced_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 def post_tone_without_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Daily post tone, plain and with near-identical posts counted once."""
     return post_copies.tone_without_copies(Tables(spark, folder).scored_posts)
+
+
+def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every author's sittings, with the tone of each from its first to its last post."""
+    return activity.author_sessions(Tables(spark, folder).scored_posts)
