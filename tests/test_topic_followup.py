@@ -8,7 +8,7 @@ from helpers import articles, lexicon, words
 from tonecast.operators import activity, quality
 from tonecast.operators.articles import article_table
 from tonecast.operators.topics import topic_restatements
-from tonecast.plans import daily_jobs
+from tonecast.plans import daily_jobs, post_jobs
 from tonecast.session import run_folder
 
 
@@ -65,6 +65,36 @@ def test_stored_record_audit(spark):
                    "8": (True, None, None, None), "c": (False, 0.1, None, None)}
 
 
+def test_stored_record_audit_takes_sources_of_the_same_index_only(spark):
+    """An article and a post may share an id; an unknown or missing index has no sources."""
+    docs = spark.createDataFrame([
+        ("1", "post_records", None), ("2", "news_articles", None), ("3", "other", None),
+        ("4", "news_articles", None), ("5", "post_records", ""), ("6", None, None)],
+        "doc_id string, index_name string, source string")
+    arts = article_table(articles(spark, [(i, None, "bad", "1") for i in "123"]
+                                  + [("4", None, None, "1")]))
+    posts = spark.createDataFrame([(i, "good") for i in "1234"] + [("6", "good"), (None, "bad")],
+                                  "tweet_id string, text string")
+    rows = quality.stored_record_audit(docs, arts, posts,
+                                       lexicon(spark, {"good": 500, "bad": -500})).collect()
+    assert sorted((r.doc_id, r.found, r.current_sentiment) for r in rows) == [
+        ("1", True, 0.5), ("2", True, -0.5), ("3", False, None), ("4", True, None),
+        ("5", False, None), ("6", False, None)]
+
+
+def test_stored_record_audit_shuffles_texts_once(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        audit = post_jobs.stored_record_audit(spark, small)
+        plan = audit._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Texts lie by the id of their article or post, and are joined to the records there.
+    assert "hashpartitioning(id" in plan and "hashpartitioning(tweet_id" in plan
+    assert "hashpartitioning(index_name" not in plan
+
+
 def test_one_day_run_changes_only_its_day(spark, small):
     root = run_folder(spark, "test_one_day")
     full = {r.date: r for r in daily_jobs.daily_news_run(spark, small).collect()}
